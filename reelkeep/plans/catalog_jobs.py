@@ -129,7 +129,8 @@ def fk_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rating feed rows whose raw title id is a loaded title."""
     run = _load(spark, sf_dir, ["title_basics"])
     titles = run.table("title_basics").select("tconst")
-    return Feeds(spark, sf_dir)["rating_feed"].join(titles, "tconst", "left_semi")
+    feed = Feeds(spark, sf_dir)["rating_feed"]
+    return feed.join(titles, "tconst", "left_semi").select(*feed.columns)
 
 
 def fk_filter_composite(spark: SparkSession, sf_dir: str) -> DataFrame:

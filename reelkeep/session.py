@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -57,3 +58,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of an input table ``name`` inside a data folder."""
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int = 1):
+    """A Parquet file-stream reader for ``path`` and the folder to start it on.
+
+    A file stream watches a folder; when ``path`` is a single file, the stream
+    watches its folder restricted to that file name."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader, path
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.option("pathGlobFilter", name), folder
