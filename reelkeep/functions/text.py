@@ -73,13 +73,17 @@ def _int_text(c: Column | str) -> Column:
     return F.when(s.rlike(INT_PATTERN), s)
 
 
+def int_of_cleaned(s: Column) -> Column:
+    """``int_value`` of text that is already cleaned."""
+    ascii_digits = F.translate(F.regexp_replace(s, "_", ""), _OTHER_DIGITS, _ASCII_OF_OTHER_DIGITS)
+    return F.when(s.rlike(INT_PATTERN), ascii_digits.try_cast("bigint"))
+
+
 def int_value(c: Column | str) -> Column:
     """Parse an integer the way the loader does; bad text or a value beyond
     64 bits gives null.  ``007`` is 7, ``+5`` is 5, ``1_000`` is 1000 and
     full-width digits count; ``1.0``, ``1e3`` and ``n/a`` are null."""
-    s = _int_text(c)
-    ascii_digits = F.translate(F.regexp_replace(s, "_", ""), _OTHER_DIGITS, _ASCII_OF_OTHER_DIGITS)
-    return F.when(s.isNotNull(), ascii_digits.try_cast("bigint"))
+    return int_of_cleaned(clean(c))
 
 
 def int_overflow(c: Column | str) -> Column:

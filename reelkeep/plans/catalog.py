@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.functions.text import (
-    INT16, INT32, NULL_MARKER, clean, dec_out_of_range, dec_value, flag, int_value, list_items, narrow_int,
-    out_of_range,
+    INT16, INT32, INT_PATTERN, NULL_MARKER, clean, dec_out_of_range, dec_value, int_of_cleaned, list_items,
 )
 from reelkeep.operators.constraints import (
     ELIGIBLE, INVALID, ORPHANED, bad_id, judge, quarantine_rows, too_long, violations,
@@ -38,19 +37,45 @@ from reelkeep.specs import LOAD_ORDER, TABLES, TableSpec, ancestors
 # ---------------------------------------------------------------------------
 
 
-def _required_text(c: str) -> Column:
+def _staged(df: DataFrame, keep: list[Column | str], texts: list[str], ints: list[str]) -> DataFrame:
+    """Clean every text field once, then parse the integer fields once.
+
+    Later expressions refer to these columns instead of repeating the
+    cleaning, so each field is trimmed and parsed a single time per row.
+    ``_c_<f>`` is clean(f); ``_v_<f>`` is int(f); ``_x_<f>`` flags an integer
+    beyond 64 bits."""
+    cleaned = df.select(*keep, *[clean(f).alias(f"_c_{f}") for f in sorted(set(texts) | set(ints))])
+    return cleaned.select("*", *[int_of_cleaned(F.col(f"_c_{f}")).alias(f"_v_{f}") for f in ints]).select(
+        "*", *[F.coalesce(F.col(f"_c_{f}").rlike(INT_PATTERN) & F.col(f"_v_{f}").isNull(), F.lit(False))
+               .alias(f"_x_{f}") for f in ints])
+
+
+def _text(f: str) -> Column:
+    return F.col(f"_c_{f}")
+
+
+def _required(f: str) -> Column:
     """Required text: cleaned, or the two-character null marker when null."""
-    return F.coalesce(clean(c), F.lit(NULL_MARKER))
+    return F.coalesce(_text(f), F.lit(NULL_MARKER))
+
+
+def _narrow(f: str, bounds: tuple[int, int], spark_type: str) -> Column:
+    v = F.col(f"_v_{f}")
+    return F.when(v.between(*bounds), v).cast(spark_type)
+
+
+def _range_break(f: str, bounds: tuple[int, int]) -> Column:
+    v = F.col(f"_v_{f}")
+    return F.col(f"_x_{f}") | F.coalesce(~v.between(*bounds), F.lit(False))
 
 
 def _int_rule(column: str, field: str, bounds: tuple[int, int]) -> tuple[str, str, Column]:
-    return (column, "range", out_of_range(field, bounds))
+    return (column, "range", _range_break(field, bounds))
 
 
 def _ordering_rules(field: str) -> list[tuple[str, str, Column]]:
-    v = int_value(field)
-    overflow = out_of_range(field, INT32)
-    return [("ordering", "not_null", v.isNull() & ~overflow), ("ordering", "range", overflow)]
+    overflow = _range_break(field, INT32)
+    return [("ordering", "not_null", F.col(f"_v_{field}").isNull() & ~overflow), ("ordering", "range", overflow)]
 
 
 def _exploded(df: DataFrame, list_field: str, item_name: str, *cols: Column | str) -> DataFrame:
@@ -60,17 +85,19 @@ def _exploded(df: DataFrame, list_field: str, item_name: str, *cols: Column | st
 
 
 def title_basics_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    f = feeds["title_feed"]
-    titletype = _required_text("titleType")
+    f = _staged(feeds["title_feed"], ["line_no", "tconst"],
+                ["titleType", "primaryTitle", "originalTitle", "isAdult"],
+                ["startYear", "endYear", "runtimeMinutes"])
+    titletype = _required("titleType")
     return f.select(
         "line_no", F.lit(0).alias("item_no"), F.col("tconst"),
         titletype.alias("titletype"),
-        _required_text("primaryTitle").alias("primarytitle"),
-        _required_text("originalTitle").alias("originaltitle"),
-        flag("isAdult").alias("isadult"),
-        narrow_int("startYear", INT16, "smallint").alias("startyear"),
-        narrow_int("endYear", INT16, "smallint").alias("endyear"),
-        narrow_int("runtimeMinutes", INT32, "int").alias("runtimeminutes"),
+        _required("primaryTitle").alias("primarytitle"),
+        _required("originalTitle").alias("originaltitle"),
+        F.coalesce(_text("isAdult") == F.lit("1"), F.lit(False)).alias("isadult"),
+        _narrow("startYear", INT16, "smallint").alias("startyear"),
+        _narrow("endYear", INT16, "smallint").alias("endyear"),
+        _narrow("runtimeMinutes", INT32, "int").alias("runtimeminutes"),
         violations([
             ("tconst", "length", bad_id(F.col("tconst"))),
             ("titletype", "length", too_long(titletype, 64)),
@@ -81,19 +108,19 @@ def title_basics_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def basics_genres_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    df = _exploded(feeds["title_feed"], "genres", "genre", "tconst",
-                   _required_text("primaryTitle").alias("primarytitle"))
+    f = _staged(feeds["title_feed"], ["line_no", "tconst", "genres"], ["primaryTitle"], [])
+    df = _exploded(f, "genres", "genre", "tconst", _required("primaryTitle").alias("primarytitle"))
     return df.select("line_no", "item_no", "tconst", "primarytitle", "genre",
                      violations([("genre", "length", too_long(F.col("genre"), 64))]).alias("_violations"))
 
 
 def name_basics_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    f = feeds["name_feed"]
-    name = _required_text("primaryName")
+    f = _staged(feeds["name_feed"], ["line_no", "nconst"], ["primaryName"], ["birthYear", "deathYear"])
+    name = _required("primaryName")
     return f.select(
         "line_no", F.lit(0).alias("item_no"), F.col("nconst"), name.alias("primaryname"),
-        narrow_int("birthYear", INT16, "smallint").alias("birthyear"),
-        narrow_int("deathYear", INT16, "smallint").alias("deathyear"),
+        _narrow("birthYear", INT16, "smallint").alias("birthyear"),
+        _narrow("deathYear", INT16, "smallint").alias("deathyear"),
         violations([
             ("nconst", "length", bad_id(F.col("nconst"))),
             ("primaryname", "length", too_long(name, 512)),
@@ -116,19 +143,20 @@ def name_known_for_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def akas_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    f = feeds["aka_feed"]
-    region = clean("region")
+    f = _staged(feeds["aka_feed"], ["line_no", "titleId"], ["title", "region", "isOriginalTitle"], ["ordering"])
+    region = _text("region")
     return f.select(
         "line_no", F.lit(0).alias("item_no"), F.col("titleId").alias("titleid"),
-        int_value("ordering").alias("ordering"),
-        _required_text("title").alias("title"), region.alias("region"),
-        flag("isOriginalTitle").alias("isoriginaltitle"),
+        F.col("_v_ordering").alias("ordering"),
+        _required("title").alias("title"), region.alias("region"),
+        F.coalesce(_text("isOriginalTitle") == F.lit("1"), F.lit(False)).alias("isoriginaltitle"),
         violations(_ordering_rules("ordering") + [("region", "length", too_long(region, 64))]).alias("_violations"))
 
 
 def _aka_items(feeds: Mapping[str, DataFrame], list_field: str, item_name: str) -> DataFrame:
-    df = _exploded(feeds["aka_feed"], list_field, item_name, F.col("titleId").alias("titleid"),
-                   int_value("ordering").alias("ordering"))
+    f = _staged(feeds["aka_feed"], ["line_no", "titleId", list_field], [], ["ordering"])
+    df = _exploded(f, list_field, item_name, F.col("titleId").alias("titleid"),
+                   F.col("_v_ordering").alias("ordering"))
     return df.select("line_no", "item_no", "titleid", "ordering", item_name,
                      violations([]).alias("_violations"))
 
@@ -155,12 +183,12 @@ def crew_writers_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def episodes_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    f = feeds["episode_feed"]
-    parent = clean("parentTconst")
+    f = _staged(feeds["episode_feed"], ["line_no", "tconst"], ["parentTconst"], ["seasonNumber", "episodeNumber"])
+    parent = _text("parentTconst")
     return f.select(
         "line_no", F.lit(0).alias("item_no"), F.col("tconst"), parent.alias("parenttconst"),
-        narrow_int("seasonNumber", INT32, "int").alias("seasonnumber"),
-        narrow_int("episodeNumber", INT32, "int").alias("episodenumber"),
+        _narrow("seasonNumber", INT32, "int").alias("seasonnumber"),
+        _narrow("episodeNumber", INT32, "int").alias("episodenumber"),
         violations([
             ("parenttconst", "not_null", parent.isNull()),
             _int_rule("seasonnumber", "seasonNumber", INT32),
@@ -169,11 +197,12 @@ def episodes_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def principals_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    f = feeds["principal_feed"]
-    category, job = _required_text("category"), clean("job")
+    f = _staged(feeds["principal_feed"], ["line_no", "tconst", "nconst"], ["category", "job", "characters"],
+                ["ordering"])
+    category, job = _required("category"), _text("job")
     return f.select(
-        "line_no", F.lit(0).alias("item_no"), F.col("tconst"), int_value("ordering").alias("ordering"),
-        F.col("nconst"), category.alias("category"), job.alias("job"), clean("characters").alias("characters"),
+        "line_no", F.lit(0).alias("item_no"), F.col("tconst"), F.col("_v_ordering").alias("ordering"),
+        F.col("nconst"), category.alias("category"), job.alias("job"), _text("characters").alias("characters"),
         violations(_ordering_rules("ordering") + [
             ("category", "length", too_long(category, 64)),
             ("job", "length", too_long(job, 512)),
@@ -181,14 +210,16 @@ def principals_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ratings_candidates(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    f = feeds["rating_feed"]
+    f = _staged(feeds["rating_feed"], ["line_no", "tconst", "averageRating"], [], ["numVotes"])
+    f = f.select("*", dec_value("averageRating").alias("_rating"),
+                 dec_out_of_range("averageRating").alias("_rating_break"))
     return f.select(
         "line_no", F.lit(0).alias("item_no"), F.col("tconst"),
-        F.coalesce(dec_value("averageRating"), F.lit(0).cast("decimal(3,1)")).alias("averagerating"),
-        F.coalesce(narrow_int("numVotes", INT32, "int"), F.when(~out_of_range("numVotes", INT32), F.lit(0)))
-        .alias("numvotes"),
+        F.coalesce(F.col("_rating"), F.lit(0).cast("decimal(3,1)")).alias("averagerating"),
+        F.coalesce(_narrow("numVotes", INT32, "int"),
+                   F.when(~_range_break("numVotes", INT32), F.lit(0))).alias("numvotes"),
         violations([
-            ("averagerating", "range", dec_out_of_range("averageRating")),
+            ("averagerating", "range", F.col("_rating_break")),
             _int_rule("numvotes", "numVotes", INT32),
         ]).alias("_violations"))
 
@@ -283,36 +314,51 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
     order = [t for t in LOAD_ORDER if t in wanted]
     create_tables(spark, warehouse)
     run = LoadRun(spark, warehouse.rstrip("/"), uuid.uuid4().hex[:12], order)
-    outcomes = []
+    before = _row_counts(spark, warehouse, order)
     for name in order:
         spec = TABLES[name]
         parents = {fk.parent: read_table(spark, warehouse, fk.parent) for fk in spec.foreign_keys}
-        judged = judged_candidates(name, feeds, parents)
         judged_path = f"{run.run_dir}/judged/{name}"
         # Materialise the judged candidates once: the new rows, the quarantine
         # and the counts all read them, and the lineage stops here.
-        judged.write.mode("errorifexists").parquet(judged_path)
+        judged_candidates(name, feeds, parents).write.mode("errorifexists").parquet(judged_path)
         judged = spark.read.parquet(judged_path)
         stored = read_table(spark, warehouse, name)
-        before = stored.count()
         new_rows(judged, spec, stored).write.mode("append").parquet(table_dir(warehouse, name))
-        after = read_table(spark, warehouse, name).count()
-        quarantine_rows(judged, name).write.mode("append").parquet(f"{run.run_dir}/quarantine")
-        counts = judged.groupBy().agg(
-            F.count(F.lit(1)).alias("attempted"),
-            F.count_if(F.col("_status") == ORPHANED).alias("orphaned"),
-            F.count_if(F.col("_status") == INVALID).alias("invalid")).first()
-        inserted = after - before
-        outcomes.append((name, counts["attempted"], counts["orphaned"], counts["invalid"],
-                         counts["attempted"] - counts["orphaned"] - counts["invalid"] - inserted,
-                         inserted, after))
-    report = spark.createDataFrame(
-        outcomes, "table_name string, attempted bigint, orphaned bigint, invalid bigint, duplicate bigint, "
-                  "inserted bigint, rows bigint")
+    # Quarantine and report for all tables at once: one job each.
+    _union([quarantine_rows(run.judged(n), n) for n in order]).write.mode("errorifexists").parquet(
+        f"{run.run_dir}/quarantine")
+    outcomes = _union([run.judged(n).groupBy().agg(
+        F.count(F.lit(1)).alias("attempted"),
+        F.count_if(F.col("_status") == ORPHANED).alias("orphaned"),
+        F.count_if(F.col("_status") == INVALID).alias("invalid")).select(F.lit(n).alias("table_name"), "*")
+        for n in order])
+    after = _row_counts(spark, warehouse, order)
+    sizes = spark.createDataFrame([(n, before[n], after[n]) for n in order],
+                                  "table_name string, _before bigint, rows bigint")
+    report = outcomes.join(sizes, "table_name").select(
+        "table_name", "attempted", "orphaned", "invalid",
+        (F.col("attempted") - F.col("orphaned") - F.col("invalid") - (F.col("rows") - F.col("_before")))
+        .alias("duplicate"),
+        (F.col("rows") - F.col("_before")).alias("inserted"), "rows")
     report.coalesce(1).write.mode("errorifexists").parquet(f"{run.run_dir}/report")
     return run
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _row_counts(spark: SparkSession, warehouse: str, names: list[str]) -> dict[str, int]:
+    """Row counts of stored tables, in one job (Parquet answers from footers)."""
+    tagged = _union([read_table(spark, warehouse, n).select(F.lit(n).alias("t")) for n in names])
+    counts = {r["t"]: r["n"] for r in tagged.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {n: counts.get(n, 0) for n in names}
+
+
 # ---------------------------------------------------------------------------
 # Audits over the judged candidates of a run.
 # ---------------------------------------------------------------------------
