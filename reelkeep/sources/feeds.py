@@ -122,4 +122,5 @@ def write_tsv(df: DataFrame, folder: str, columns: Iterable[str], parts: int = 1
      .write.mode("errorifexists")
      .option("header", True).option("sep", "\u0001").option("quote", "").option("escape", "")
      .option("escapeQuotes", False).option("quoteAll", False).option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(folder))
