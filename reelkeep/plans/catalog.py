@@ -15,6 +15,7 @@ candidates and a load report.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from reelkeep.operators.constraints import (
     ELIGIBLE, INVALID, ORPHANED, bad_id, judge, quarantine_rows, too_long, violations,
 )
 from reelkeep.operators.keys import insert_ignore_rows
-from reelkeep.sources.tables import create_tables, read_table, table_dir
+from reelkeep.sources.tables import declared_schema, read_table, read_table_or_empty, table_dir, table_exists
 from reelkeep.specs import LOAD_ORDER, TABLES, TableSpec, ancestors
 
 # ---------------------------------------------------------------------------
@@ -242,8 +243,9 @@ CANDIDATES: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
 
 
 def typed_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Project to the table's columns and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    """Project to the table's declared columns, types and column metadata."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata)
+                       for f in declared_schema(spec.name).fields])
 
 
 def judged_candidates(name: str, feeds: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -294,7 +296,8 @@ class LoadRun:
 
 
 def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse: str,
-                 tables: Iterable[str] | None = None, with_parents: bool = False) -> LoadRun:
+                 tables: Iterable[str] | None = None, with_parents: bool = False,
+                 parallel_tables: int = 4) -> LoadRun:
     """Load ``tables`` (default: all 13) from ``feeds`` into ``warehouse``.
 
     Tables are loaded parents first.  A table's parents must either be loaded
@@ -303,7 +306,8 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
     same key, so loading again over the same feeds inserts nothing.
 
     Writes, per run: each table's new rows (appended), the judged candidates,
-    the quarantine and the load report."""
+    the quarantine and the load report.  Up to ``parallel_tables`` tables of
+    the same level are loaded at once."""
     wanted = set(tables or LOAD_ORDER)
     unknown = wanted - set(TABLES)
     if unknown:
@@ -312,19 +316,32 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
         for name in list(wanted):
             wanted.update(ancestors(name))
     order = [t for t in LOAD_ORDER if t in wanted]
-    create_tables(spark, warehouse)
     run = LoadRun(spark, warehouse.rstrip("/"), uuid.uuid4().hex[:12], order)
     before = _row_counts(spark, warehouse, order)
-    for name in order:
+
+    def load_one(name: str) -> None:
         spec = TABLES[name]
+        missing = [fk.parent for fk in spec.foreign_keys if not table_exists(spark, warehouse, fk.parent)]
+        if missing:
+            raise ValueError(f"{name} needs stored parent tables: {', '.join(sorted(set(missing)))}")
         parents = {fk.parent: read_table(spark, warehouse, fk.parent) for fk in spec.foreign_keys}
         judged_path = f"{run.run_dir}/judged/{name}"
         # Materialise the judged candidates once: the new rows, the quarantine
         # and the counts all read them, and the lineage stops here.
         judged_candidates(name, feeds, parents).write.mode("errorifexists").parquet(judged_path)
         judged = spark.read.parquet(judged_path)
-        stored = read_table(spark, warehouse, name)
+        stored = read_table_or_empty(spark, warehouse, name)
+        # The first append creates the table (an empty result still writes
+        # its schema).
         new_rows(judged, spec, stored).write.mode("append").parquet(table_dir(warehouse, name))
+
+    # Tables of one level do not depend on each other: submit their jobs
+    # together so the scheduler can fill the cluster; levels run in order.
+    for level in sorted({TABLES[n].level for n in order}):
+        names = [n for n in order if TABLES[n].level == level]
+        with ThreadPoolExecutor(max_workers=min(parallel_tables, len(names))) as pool:
+            for future in [pool.submit(load_one, n) for n in names]:
+                future.result()
     # Quarantine and report for all tables at once: one job each.
     _union([quarantine_rows(run.judged(n), n) for n in order]).write.mode("errorifexists").parquet(
         f"{run.run_dir}/quarantine")
@@ -353,9 +370,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _row_counts(spark: SparkSession, warehouse: str, names: list[str]) -> dict[str, int]:
-    """Row counts of stored tables, in one job (Parquet answers from footers)."""
-    tagged = _union([read_table(spark, warehouse, n).select(F.lit(n).alias("t")) for n in names])
-    counts = {r["t"]: r["n"] for r in tagged.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Row counts of stored tables, in one job; tables not written yet have 0."""
+    stored = [n for n in names if table_exists(spark, warehouse, n)]
+    counts: dict[str, int] = {}
+    if stored:
+        tagged = _union([read_table(spark, warehouse, n).select(F.lit(n).alias("t")) for n in stored])
+        counts = {r["t"]: r["n"] for r in tagged.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {n: counts.get(n, 0) for n in names}
 
 
