@@ -25,11 +25,16 @@ COLUMNS = PERSON_SCHEMA.fieldNames()
 
 
 def current_people(spark: SparkSession, base: DataFrame, changes_root: str,
-                   before: int | None = None) -> DataFrame:
-    """The person table after every change batch (or those below ``before``)."""
+                   before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """The person table after every change batch (or those below ``before``),
+    optionally only for the ``nconst`` values in ``keys``."""
     changes = spark.read.parquet(changes_root)
     if before is not None:
         changes = changes.where(F.col(BATCH) < F.lit(before))
+    if keys is not None:
+        # Narrow both sides to the touched keys before merging versions.
+        base = base.join(keys, "nconst", "left_semi")
+        changes = changes.join(keys, "nconst", "left_semi")
     versions = (base.select(*COLUMNS, F.lit(-1).cast("bigint").alias(BATCH))
                 .unionByName(changes.select(*COLUMNS, F.col(BATCH).cast("bigint"))))
     return last_per_key(versions, ["nconst"], [BATCH]).select(*COLUMNS)
@@ -40,8 +45,7 @@ def apply_batch(requests: DataFrame, batch_id: int, base: DataFrame, root: str)
     R.write_receipts(requests).write.mode("overwrite").parquet(f"{root}/receipts/{BATCH}={batch_id}")
     items = R.accepted_items(requests)
     touched = items.select("nconst").distinct()
-    current = current_people(spark, base, f"{root}/changes", before=batch_id)
-    affected = current.join(touched, "nconst", "left_semi")
+    affected = current_people(spark, base, f"{root}/changes", before=batch_id, keys=touched)
     updated = apply_ordered(affected, items, ["nconst"], ["request_id", "item_no"], "upsert")
     updated.write.mode("overwrite").parquet(f"{root}/changes/{BATCH}={batch_id}")
 
