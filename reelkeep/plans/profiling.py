@@ -34,14 +34,15 @@ def duplicate_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
     with many lines is combined in every task before the shuffle."""
     parts = []
     for feed, cols in FEED_COLUMNS.items():
-        key = list(FEED_KEYS[feed])
+        # The report is keyed by the key text, so raw keys that print alike
+        # (a null and an empty ordering) are one key with two versions.
         content = F.struct(*[F.col(c) for c in cols])
-        per_version = feeds[feed].groupBy(*key, content.alias("_content")).agg(
+        per_version = feeds[feed].groupBy(feed_key_text(feed).alias("key"), content.alias("_content")).agg(
             F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"))
-        per_key = per_version.groupBy(*key).agg(
+        per_key = per_version.groupBy("key").agg(
             F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("versions"), F.min("_first").alias("first_line"))
         parts.append(per_key.where(F.col("lines") > 1).select(
-            F.lit(feed).alias("feed"), feed_key_text(feed).alias("key"),
+            F.lit(feed).alias("feed"), "key",
             F.col("lines").cast("bigint"), F.col("versions").cast("bigint"), F.col("first_line").cast("bigint")))
     return _union(parts)
 
