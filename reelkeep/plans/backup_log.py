@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.functions import json as J
 from reelkeep.functions.sizes import size_bytes
+from reelkeep.operators.sequence import look_back
 
 BACKUP_TYPES = ("full", "diff", "incr")
 DEFAULT_CAP = 500
@@ -234,17 +235,17 @@ def backup_run(log: DataFrame, manifests: DataFrame, cap: int = DEFAULT_CAP,
     return kept.select(F.row_number().over(w).cast("int").alias("position"), "source", "ref", "id", "seq", "payload")
 
 
-def backup_chain(entries: DataFrame) -> DataFrame:
+def backup_chain(entries: DataFrame, partitions: int | None = None) -> DataFrame:
     """For each full, diff or incr entry, the entry it restores from.
 
     Within a stanza, ordered by when then seq: a full needs nothing; a diff
     needs the latest earlier full; an incr needs the entry just before it.
-    ``chain_ok`` is false when a diff or incr has no such entry."""
-    counted = entries.where(F.col("type").isin(*BACKUP_TYPES))
-    order = Window.partitionBy("stanza").orderBy("when", "seq")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    last_full = F.last(F.when(F.col("type") == "full", F.col("seq")), ignorenulls=True).over(earlier)
-    base = (F.when(F.col("type") == "diff", last_full)
-            .when(F.col("type") == "incr", F.lag("seq").over(order)))
-    out = counted.select("seq", "stanza", "type", "when", base.alias("base_seq"))
+    ``chain_ok`` is false when a diff or incr has no such entry.  The scan is
+    range-partitioned, so a stanza with most of the entries is still spread
+    over many tasks (see ``reelkeep.operators.sequence``)."""
+    counted = entries.where(F.col("type").isin(*BACKUP_TYPES)).select("seq", "stanza", "type", "when")
+    scanned = look_back(counted, "stanza", ["when", "seq"], "seq", F.col("type") == "full", partitions)
+    base = (F.when(F.col("type") == "diff", F.col("_last_marked"))
+            .when(F.col("type") == "incr", F.col("_previous")))
+    out = scanned.select("seq", "stanza", "type", "when", base.alias("base_seq"))
     return out.withColumn("chain_ok", (F.col("type") == "full") | F.col("base_seq").isNotNull())
