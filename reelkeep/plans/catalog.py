@@ -17,10 +17,11 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkeep.functions.text import (
     INT16, INT32, INT_PATTERN, NULL_MARKER, clean, dec_out_of_range, dec_value, int_of_cleaned, list_items,
@@ -273,22 +274,35 @@ class LoadRun:
     warehouse: str
     run_id: str
     tables: list[str]
+    # Schemas of what this run wrote, by folder under run_dir; known schemas
+    # spare a schema-inference job on every read.
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.warehouse, name)
 
+    def _read(self, part: str) -> DataFrame:
+        reader = self.spark.read
+        if part in self.schemas:
+            reader = reader.schema(self.schemas[part])
+        return reader.parquet(f"{self.run_dir}/{part}")
+
+    def _write(self, df: DataFrame, part: str) -> None:
+        self.schemas[part] = df.schema
+        df.write.mode("errorifexists").parquet(f"{self.run_dir}/{part}")
+
     def judged(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run_dir}/judged/{name}")
+        return self._read(f"judged/{name}")
 
     @property
     def run_dir(self) -> str:
         return f"{self.warehouse}/_runs/{self.run_id}"
 
     def report(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run_dir}/report")
+        return self._read("report")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run_dir}/quarantine")
+        return self._read("quarantine")
 
     def row_counts(self) -> DataFrame:
         """table_name and rows stored, for every table of this run."""
@@ -297,7 +311,7 @@ class LoadRun:
 
 def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse: str,
                  tables: Iterable[str] | None = None, with_parents: bool = False,
-                 parallel_tables: int = 4) -> LoadRun:
+                 parallel_tables: int = 8) -> LoadRun:
     """Load ``tables`` (default: all 13) from ``feeds`` into ``warehouse``.
 
     Tables are loaded parents first.  A table's parents must either be loaded
@@ -325,11 +339,10 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
         if missing:
             raise ValueError(f"{name} needs stored parent tables: {', '.join(sorted(set(missing)))}")
         parents = {fk.parent: read_table(spark, warehouse, fk.parent) for fk in spec.foreign_keys}
-        judged_path = f"{run.run_dir}/judged/{name}"
         # Materialise the judged candidates once: the new rows, the quarantine
         # and the counts all read them, and the lineage stops here.
-        judged_candidates(name, feeds, parents).write.mode("errorifexists").parquet(judged_path)
-        judged = spark.read.parquet(judged_path)
+        run._write(judged_candidates(name, feeds, parents), f"judged/{name}")
+        judged = run.judged(name)
         stored = read_table_or_empty(spark, warehouse, name)
         # The first append creates the table (an empty result still writes
         # its schema).
@@ -343,8 +356,7 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
             for future in [pool.submit(load_one, n) for n in names]:
                 future.result()
     # Quarantine and report for all tables at once: one job each.
-    _union([quarantine_rows(run.judged(n), n) for n in order]).write.mode("errorifexists").parquet(
-        f"{run.run_dir}/quarantine")
+    run._write(_union([quarantine_rows(run.judged(n), n) for n in order]), "quarantine")
     outcomes = _union([run.judged(n).groupBy().agg(
         F.count(F.lit(1)).alias("attempted"),
         F.count_if(F.col("_status") == ORPHANED).alias("orphaned"),
@@ -358,7 +370,7 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
         (F.col("attempted") - F.col("orphaned") - F.col("invalid") - (F.col("rows") - F.col("_before")))
         .alias("duplicate"),
         (F.col("rows") - F.col("_before")).alias("inserted"), "rows")
-    report.coalesce(1).write.mode("errorifexists").parquet(f"{run.run_dir}/report")
+    run._write(report.coalesce(1), "report")
     return run
 
 

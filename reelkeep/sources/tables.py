@@ -64,7 +64,11 @@ def create_tables(spark: SparkSession, warehouse: str, names: Iterable[str] | No
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_dir(warehouse, name))
+    """A stored catalogue table, read with its declared schema.
+
+    Giving the schema saves the footer-reading job that schema inference
+    would start for every read."""
+    return spark.read.schema(declared_schema(name)).parquet(table_dir(warehouse, name))
 
 
 def read_table_or_empty(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
