@@ -16,7 +16,8 @@ from reelkeep.streaming.person_writes import current_people, start_person_writes
 
 def _stream_feed(spark: SparkSession, sf_dir: str, name: str, parents: list[str]) -> DataFrame:
     warehouse = new_folder(spark, "catalog")
-    catalog.load_catalog(spark, Feeds(spark, sf_dir), warehouse, parents)
+    if parents:
+        catalog.load_catalog(spark, Feeds(spark, sf_dir), warehouse, parents)
     root = new_folder(spark, "stream")
     spec_feed = catalog.TABLES[name].feed
     query = start_feed_load(spark, table_path(sf_dir, spec_feed), name, warehouse, root, f"{root}/_checkpoint")
@@ -35,6 +36,13 @@ def stream_load_principals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stream_feed(spark, sf_dir, "principals", ["title_basics", "name_basics"])
 
 
+def stream_load_name_basics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the person feed into the name_basics table.  The first row per
+    person id wins, within a micro-batch and against earlier ones, so the
+    result equals the batch load when files arrive in line order."""
+    return _stream_feed(spark, sf_dir, "name_basics", [])
+
+
 def stream_write_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream write requests onto the person table loaded from the person feed."""
     warehouse = new_folder(spark, "catalog")

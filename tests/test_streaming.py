@@ -34,3 +34,34 @@ def test_ratings_stream_survives_restart(spark, data_root):
     start_feed_load(spark, source, "ratings", warehouse, root, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in stream_table(spark, root, "ratings").collect())
     assert got == expected
+
+
+def test_person_feed_stream_keeps_first_row_across_batches(spark, scratch):
+    # Made-up person rows: ids repeat within a file and across files, and one
+    # row breaks the name length rule.
+    rows = [
+        (1, "nm01", " Ada ", "1900", "\\N", "actor", "tt1"),
+        (2, "nm02", "Bo", "x", "1990", None, None),
+        (3, "nm01", "Ada again", "1901", None, None, None),
+        (4, "nm03", "C" * 600, None, None, None, None),
+        (5, "nm02", "Bo later", None, None, None, None),
+        (6, "nm04", None, "99999", None, None, None),
+        (7, "nm03", "Cy", None, None, None, None),
+    ]
+    cols = "line_no long, nconst string, primaryName string, birthYear string, deathYear string, " \
+           "primaryProfession string, knownForTitles string"
+    feed = spark.createDataFrame(rows, cols)
+    feeds = Feeds(spark, scratch, {"name_feed": feed})
+    warehouse = scratch + "/warehouse"
+    expected = sorted(tuple(r) for r in
+                      catalog.load_catalog(spark, feeds, warehouse, ["name_basics"]).table("name_basics").collect())
+    source = scratch + "/source"
+    root = scratch + "/stream"
+    for lo, hi in [(0, 3), (3, 5), (5, 7)]:
+        _write_part(feed, source, lo, hi)
+    start_feed_load(spark, source, "name_basics", scratch + "/none", root, root + "/_checkpoint").awaitTermination()
+    got = sorted(tuple(r) for r in stream_table(spark, root, "name_basics").collect())
+    assert got == expected
+    # nm03's first row is quarantined (name too long), so its later row wins;
+    # nm04's only row breaks the year range.
+    assert got == [("nm01", "Ada", 1900, None), ("nm02", "Bo", None, 1990), ("nm03", "Cy", None, None)]
