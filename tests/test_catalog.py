@@ -92,6 +92,24 @@ def test_second_load_inserts_nothing(spark, scratch):
     assert report["name_known_for"]["rows"] == 1 and report["crew_writers"]["rows"] == 1
 
 
+def test_created_tables_are_typed_empty_and_loadable(spark, scratch):
+    from reelkeep.sources.tables import create_tables, declared_schema, read_table
+    from reelkeep.specs import TABLES
+    assert sorted(create_tables(spark, scratch)) == sorted(TABLES)
+    assert create_tables(spark, scratch) == []
+    for name in TABLES:
+        stored = spark.read.parquet(f"{scratch}/{name}")
+        assert stored.count() == 0
+        assert [(f.name, f.dataType) for f in stored.schema] == [
+            (f.name, f.dataType) for f in declared_schema(name)]
+    assert spark.read.parquet(f"{scratch}/title_basics").schema["titletype"].metadata == {"max_length": 64}
+    feeds = _feeds(spark, title_feed=[(1, "t1", "movie", "A", "A", "0", "2001", "\\N", "5", "x,y")],
+                   rating_feed=[(1, "t1", "7.25", "12")])
+    run = catalog.load_catalog(spark, feeds, scratch, ["title_basics", "basics_genres", "ratings"])
+    assert run.report().where("inserted > 0").count() == 3
+    assert _rows(read_table(spark, scratch, "basics_genres"), "genre") == [("x",), ("y",)]
+
+
 def test_report_outcomes_add_up(spark, data_root):
     run = catalog.load_catalog(spark, _sf_feeds(spark, data_root, "sf0.001"), _fresh(), None)
     for r in run.report().collect():
