@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from reelkeep.operators.constraints import quarantine_rows
+from reelkeep.operators.constraints import ELIGIBLE, quarantine_rows
 from reelkeep.session import stream_reader
 from reelkeep.plans.catalog import judged_candidates, new_rows
 from reelkeep.sources.tables import create_table, declared_schema, read_table
@@ -40,8 +41,20 @@ def load_batch(batch: DataFrame, batch_id: int, name: str, warehouse: str, root:
     spark = batch.sparkSession
     spec = TABLES[name]
     parents = {fk.parent: read_table(spark, warehouse, fk.parent) for fk in spec.foreign_keys}
-    judged = judged_candidates(name, {spec.feed: batch}, parents)
-    stored = spark.read.parquet(f"{root}/{name}").where(F.col(BATCH) < F.lit(batch_id)).drop(BATCH)
+    # Judge the batch once (the parent joins run a single time) and keep it:
+    # the new rows and the quarantine both read it.
+    judged_path = f"{root}/_judged/{name}/{BATCH}={batch_id}"
+    candidates = judged_candidates(name, {spec.feed: batch}, parents)
+    candidates.write.mode("overwrite").parquet(judged_path)
+    judged = spark.read.schema(candidates.schema).parquet(judged_path)
+    # Only stored rows whose key occurs in this batch can conflict with it.
+    # The semi-join against the batch's keys is planned from the small side
+    # (AQE broadcasts it when its measured size allows), so a micro-batch
+    # does not shuffle the whole stored table.
+    batch_keys = judged.where(F.col("_status") == ELIGIBLE).select(*spec.key)
+    stored = (spark.read.schema(declared_schema(name).add(BATCH, IntegerType())).parquet(f"{root}/{name}")
+              .where(F.col(BATCH) < F.lit(batch_id)).drop(BATCH)
+              .join(batch_keys, list(spec.key), "left_semi"))
     new_rows(judged, spec, stored).write.mode("overwrite").parquet(f"{root}/{name}/{BATCH}={batch_id}")
     (quarantine_rows(judged, name).write.mode("overwrite")
      .parquet(f"{root}/_quarantine/{name}/{BATCH}={batch_id}"))
