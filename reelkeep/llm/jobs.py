@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm import main_text, nearest, packing, sharding, toxicity
+from reelkeep.llm import decontamination, licences, main_text, nearest, packing, sharding, toxicity
 from reelkeep.session import table_path
 
 
@@ -49,3 +49,21 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.learn_examples(docs, labels))
     return scored.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items repeated in documents, with the place of the best window."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def licence_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences and licence notices in documents."""
+    return licences.find_licences(_table(spark, folder, "documents"), licences.known_licences(spark))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
