@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm import decontamination, licences, main_text, nearest, packing, sharding, toxicity
+from reelkeep.llm import decontamination, licences, main_text, near_duplicates, nearest, packing, sharding, toxicity
 from reelkeep.session import table_path
 
 
@@ -61,8 +61,11 @@ def licence_texts(spark: SparkSession, folder: str) -> DataFrame:
     return licences.find_licences(_table(spark, folder, "documents"), licences.known_licences(spark))
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share 85 % of their three-word shingles, in groups."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=3, percent=85)
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     raise NotImplementedError
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
