@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm import decontamination, licences, main_text, near_duplicates, nearest, packing, sharding, toxicity
+from reelkeep.llm import decontamination, licences, main_text, near_duplicates, nearest, packing, repeats, sharding, toxicity
 from reelkeep.session import table_path
 
 
@@ -68,5 +68,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     raise NotImplementedError
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without strings that stand earlier in the corpus."""
+    return repeats.cut_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
