@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm import decontamination, licences, main_text, near_duplicates, nearest, packing, repeats, sharding, toxicity
+from reelkeep.llm import context_trees, decontamination, licences, main_text, near_duplicates, nearest, packing, repeats, sharding, toxicity
 from reelkeep.session import table_path
 
 
@@ -67,7 +67,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Log probabilities of every document, learned from four fifths of them."""
+    held_out = _remainder("doc_id", 5) == 1
+    return (context_trees.score_texts(_table(spark, folder, "documents"), ~held_out)
+            .withColumn("held_out", held_out))
+
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,33 +140,33 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .agg(F.collect_list(F.struct(start.alias("start"), (start + F.col("length")).alias("end"))).alias("spans")))
 
 
-def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, start, end in zip(texts, starts, ends):
+        data = left = (text or "").encode("utf-8", "replace")
+        n = 0
+        if start is not None and len(start):
+            left, n = without(data, np.stack([start, end], axis=1))
+        rows.append((len(data), len(data) - len(left), n, left))
+    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+
+def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                carried: str | None = None) -> DataFrame:
     """Remove from every document each byte covered by a 100-byte string that also
     starts earlier: in a document with a smaller id, or further up in the same one.
 
     Strings are judged on the input, not on what is left, and never cross
     documents.  Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed runs) and ``kept`` (the remaining bytes).
+    removed runs), ``kept`` (the remaining bytes) and the ``carried`` column.
 
     A null text counts as empty.  Equal rows that repeat an id are one document
-    and are cut alike; different texts under one id are taken in order of their
-    CRC-32.  Rows with a null id stay whole.  Other columns are ignored."""
+    and are cut alike; different texts under one id are taken in order of a
+    checksum.  Rows with a null id stay whole.  Other columns are ignored."""
     spans = stored(repeated_spans(docs, id_column, text_column), "spans")
-    id_type = docs.schema[id_column].dataType.simpleString()
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, found in zip(batch["id"], batch["text"], batch["spans"]):
-                data = (text or "").encode("utf-8", "replace")
-                left, n = data, 0
-                if found is not None and len(found):
-                    left, n = without(data, np.array([(s["start"], s["end"]) for s in found]))
-                rows.append((doc_id, len(data), len(data) - len(left), n, left))
-            yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    named = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    return (named.withColumn("crc", text_mark("text")).join(spans, ["id", "crc"], "left")
-            .select("id", "text", "spans")
-            .mapInPandas(cut, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("id", id_column))
+    named = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
+                        *[F.col(carried).alias("carried")] * bool(carried))
+    joined = named.withColumn("crc", text_mark("text")).join(spans, ["id", "crc"], "left")
+    cut = F.pandas_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+    return (joined.withColumn("cut", cut("text", "spans.start", "spans.end"))
+            .select(F.col("id").alias(id_column), "cut.*", *[F.col("carried").alias(carried or "")] * bool(carried)))

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm import decontamination, packing, toxicity
+from reelkeep.llm import decontamination, near_duplicates, packing, repeats, toxicity
+from reelkeep.llm.common import stored
 from reelkeep.session import table_path
 
 
@@ -33,8 +35,27 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Keep the document with the smallest id of each group of near-duplicates;
+    of rows that repeat an id, one stays."""
+    groups = near_duplicates.near_duplicate_groups(docs)
+    others = groups.where("not kept").select(F.col("doc_id").alias("_id")).distinct()
+    left = docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
+    again = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+                   .select(F.col("doc_id").alias("_id")), "repeated-ids")
+    same = F.col("doc_id") == F.col("_id")
+    return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Cut passages that stand in an earlier document, and count characters anew.
+    A character that is cut in part goes as a whole."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cut = repeats.cut_repeats(rows, carried="row")
+    text = F.when(F.col("n_removed") > 0, F.pandas_udf(_readable, "string")("kept")).otherwise(F.col("row.text"))
+    cut = cut.withColumn("left", text)
+    new = {"text": F.col("left"), "n_chars": F.length("left").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
+def _readable(data: pd.Series) -> pd.Series:
+    return data.map(lambda b: bytes(b).decode("utf-8", "ignore"))
