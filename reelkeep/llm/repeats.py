@@ -163,10 +163,11 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     A null text counts as empty.  Equal rows that repeat an id are one document
     and are cut alike; different texts under one id are taken in order of a
     checksum.  Rows with a null id stay whole.  Other columns are ignored."""
+    more = [carried] if carried else []
     spans = stored(repeated_spans(docs, id_column, text_column), "spans")
     named = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
-                        *[F.col(carried).alias("carried")] * bool(carried))
+                        *[F.col(c).alias("carried") for c in more])
     joined = named.withColumn("crc", text_mark("text")).join(spans, ["id", "crc"], "left")
     cut = F.pandas_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     return (joined.withColumn("cut", cut("text", "spans.start", "spans.end"))
-            .select(F.col("id").alias(id_column), "cut.*", *[F.col("carried").alias(carried or "")] * bool(carried)))
+            .select(F.col("id").alias(id_column), "cut.*", *[F.col("carried").alias(c) for c in more]))
