@@ -75,76 +75,77 @@ def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTrees:
-    """Per depth the sorted nodes (context bytes, then the bits decided so far) and
-    the mixed probability of a one, for paths that end at the node."""
+    """For each of the eight decisions of a byte and each depth, the sorted nodes
+    (context bytes, then the bits decided so far) and the mixed probability of a
+    one, for paths that end at the node."""
 
     def __init__(self, runs: dict[int, tuple[np.ndarray, np.ndarray]]):
         """``runs``: per depth, byte runs with that many context bytes and their counts."""
         self.depth = max(runs)
-        levels = []
-        keys, zeros, ones = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        empty = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        counted, longer = [], empty
         for depth in range(self.depth, -1, -1):
-            # Counts of longer contexts, without their first byte, plus those that end here.
-            keys = keys & np.uint64((1 << 8 * (depth + 1)) - 1)
-            own, n = runs.get(depth, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-            byte, context = own & np.uint64(255), own >> np.uint64(8) << np.uint64(8)
-            parts = [(keys, zeros, ones)]
-            for k in range(8):
-                node = np.uint64(1 << k) | byte >> np.uint64(8 - k)
-                bit = (byte >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64)
-                parts.append((context | node, n * (1 - bit), n * bit))
-            joined = [np.concatenate(x) for x in zip(*parts)]
-            keys, zeros = summed(joined[0], joined[1])
-            _, ones = summed(joined[0], joined[2])
-            levels.append((keys, zeros, ones))
-        levels.reverse()
+            # Longer contexts without their first byte, and those that end here.
+            own = runs.get(depth, empty)
+            keys = np.concatenate([longer[0] & self._mask(depth), own[0]])
+            longer = summed(keys, np.concatenate([longer[1], own[1]])) if len(keys) else empty
+            counted.append(longer)
+        counted.reverse()
+        self.nodes = [self._decision(counted, k) for k in range(8)]
+
+    @staticmethod
+    def _mask(depth: int) -> np.uint64:
+        return np.uint64((1 << 8 * (depth + 1)) - 1)
+
+    @staticmethod
+    def _node(runs: np.ndarray, k: int) -> np.ndarray:
+        """The node of decision ``k`` on the way to each run's last byte."""
+        byte = runs & np.uint64(255)
+        return runs - byte | np.uint64(1 << k) | byte >> np.uint64(8 - k)
+
+    def _decision(self, counted: list, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        levels = []
+        for runs, n in counted:
+            node, ones = self._node(runs, k), n * (runs >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64)
+            first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, int)
+            total = np.add.reduceat(n, first) if len(first) else n
+            one = np.add.reduceat(ones, first) if len(first) else n
+            levels.append((node[first], total - one, one))
+        parents = [None] + [np.searchsorted(levels[d - 1][0], levels[d][0] & self._mask(d - 1))
+                            for d in range(1, len(levels))]
         # Upwards: weigh each node's own estimate against its longer contexts.
-        below = None
-        weights = []
-        for depth in range(self.depth, -1, -1):
-            keys, zeros, ones = levels[depth]
-            own = kt_log(zeros, ones)
-            if below is None:
-                mixed, weight = own, np.ones(len(keys))
-            else:
-                deeper, values = below
-                parent = np.searchsorted(keys, deeper & np.uint64((1 << 8 * (depth + 1)) - 1))
-                split = np.bincount(parent, values, len(keys))
-                mixed = np.logaddexp(own, split) - log(2)
-                weight = np.exp(own - log(2) - mixed)
-            weights.append(weight)
-            below = keys, mixed
-        weights.reverse()
+        weights = [np.ones(len(keys)) for keys, _, _ in levels]
+        mixed = kt_log(*levels[-1][1:])
+        for depth in range(self.depth - 1, -1, -1):
+            own = kt_log(*levels[depth][1:])
+            split = np.bincount(parents[depth + 1], mixed, len(own))
+            mixed = np.logaddexp(own, split) - log(2)
+            weights[depth] = np.exp(own - log(2) - mixed)
         # Downwards: what the shorter contexts have settled, and what is left to settle.
-        self.keys, self.values = [], []
+        tables, settled, left = [], np.zeros(len(levels[0][0])), np.ones(len(levels[0][0]))
         for depth, (keys, zeros, ones) in enumerate(levels):
-            estimate = (ones + 0.5) / (zeros + ones + 1)
             if depth:
-                parent = np.searchsorted(levels[depth - 1][0], keys & np.uint64((1 << 8 * depth) - 1))
-                settled, left = settled_next[parent], left_next[parent]
-            else:
-                settled, left = np.zeros(len(keys)), np.ones(len(keys))
-            self.keys.append(keys)
-            self.values.append((settled + left * estimate).astype(np.float32))
-            settled_next, left_next = settled + left * weights[depth] * estimate, left * (1 - weights[depth])
+                settled, left = settled[parents[depth]], left[parents[depth]]
+            estimate = (ones + 0.5) / (zeros + ones + 1)
+            tables.append((keys, (settled + left * estimate).astype(np.float32)))
+            settled, left = settled + left * weights[depth] * estimate, left * (1 - weights[depth])
+        return tables
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each sorted run after the bytes before it."""
-        byte, context = runs & np.uint64(255), runs >> np.uint64(8) << np.uint64(8)
         total = np.zeros(len(runs))
-        for k in range(8):
-            node = context | np.uint64(1 << k) | byte >> np.uint64(8 - k)
-            one, open_ = np.full(len(runs), 0.5), np.arange(len(runs))
+        for k, tables in enumerate(self.nodes):
+            node = self._node(runs, k)
+            one, unseen = np.full(len(runs), 0.5), np.arange(len(runs))
             for depth in range(self.depth, -1, -1):
-                keys = self.keys[depth]
-                if not len(open_) or not len(keys):
-                    continue
-                wanted = node[open_] & np.uint64((1 << 8 * (depth + 1)) - 1)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                hit = keys[at] == wanted
-                one[open_[hit]] = self.values[depth][at[hit]]
-                open_ = open_[~hit]
-            total += np.log10(np.where(byte >> np.uint64(7 - k) & np.uint64(1), one, 1 - one))
+                keys, values = tables[depth]
+                if len(unseen) and len(keys):
+                    wanted = node[unseen] & self._mask(depth)
+                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                    hit = keys[at] == wanted
+                    one[unseen[hit]] = values[at[hit]]
+                    unseen = unseen[~hit]
+            total += np.log10(np.where(runs >> np.uint64(7 - k) & np.uint64(1), one, 1 - one))
         return total
 
 
@@ -165,8 +166,8 @@ def learn_trees(texts: DataFrame, depth: int = 5, max_runs: int = 1 << 20) -> Co
         # The count of the last run that fits; runs as rare as it stay together.
         least = left.orderBy(F.desc("n")).offset(max_runs).limit(1).collect()
         least = least[0]["n"] if least else 0
-        found = left.where(F.col("n") > least).toPandas()
-        kept[size] = (found["run"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64))
+        found = left.where(F.col("n") > least).toArrow()
+        kept[size] = (found["run"].to_numpy().view(np.uint64), found["n"].to_numpy())
         if not least:
             break
         left = left.where(F.col("n") <= least)
@@ -202,8 +203,8 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, max_runs:
 
     vocabulary = stored(training.mapInPandas(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), "words")
     tokens, kinds = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    head = vocabulary.orderBy(F.desc("c"), "word").limit(common_words).toPandas().sort_values("word")
-    usual = spark.sparkContext.broadcast((head["word"].to_numpy(np.int64), head["c"].to_numpy(np.int64)))
+    head = vocabulary.orderBy(F.desc("c"), "word").limit(common_words).toArrow().sort_by("word")
+    usual = spark.sparkContext.broadcast((head["word"].to_numpy(), head["c"].to_numpy()))
     scale = tokens + 0.5 * (kinds + 1)
     ends = vocabulary.where(F.col("word") == END_WORD).collect()
     end_count = ends[0]["c"] if ends else 0
