@@ -11,9 +11,12 @@ from reelkeep.session import new_folder
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it
     back, so that several later steps share one computation and a lost executor
-    costs a re-read, not a re-run."""
+    costs a re-read, not a re-run.  Spark deletes the shuffle files of finished
+    jobs when the JVM collects its garbage, which is asked for here: on large
+    inputs they would otherwise pile up over the steps of an operator."""
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -47,7 +47,7 @@ def string_ids(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def runs(data: bytes) -> tuple[np.ndarray, ...]:
     """Runs of 100-byte strings with one mark: start, number of strings, mark,
-    identifier of the whole run, and whether a string of it recurs in the text."""
+    identifier of the whole run, and whether a string recurs inside the run."""
     short, full = string_ids(data)
     least = short
     for step in (1, 2, 4, 8, 16, 32):
@@ -59,9 +59,10 @@ def runs(data: bytes) -> tuple[np.ndarray, ...]:
         if np.diff(new).max() > WINDOW else new[:-1]
     sizes = np.diff(np.append(starts, len(least)))
     whole = mix(refined(np.stack([full[starts], full[starts + sizes - 1]]), 1)[0] + sizes.astype(np.uint64))
-    ordered = np.sort(full)
+    inside = full ^ mix(np.repeat(np.arange(1, len(starts) + 1, dtype=np.uint64), sizes))
+    ordered = np.sort(inside)
     again = ordered[1:][ordered[1:] == ordered[:-1]]
-    recurs = np.logical_or.reduceat(np.isin(full, again), starts) if len(again) else np.zeros(len(starts), dtype=bool)
+    recurs = np.logical_or.reduceat(np.isin(inside, again), starts) if len(again) else np.zeros(len(starts), dtype=bool)
     return starts, sizes, least[starts].view(np.int64), whole.view(np.int64), recurs
 
 
@@ -125,17 +126,29 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             for doc_id, text, crc, asked in zip(batch["id"], batch["text"], batch["crc"], batch["runs"]):
                 _, full = string_ids(text.encode("utf-8", "replace"))
-                offsets = np.concatenate([np.arange(r["start"], r["start"] + r["size"]) for r in asked])
-                yield pd.DataFrame({"string": full[offsets].view(np.int64), "id": doc_id, "at": crc << 32 | offsets})
+                offsets = np.sort(np.concatenate([np.arange(r["start"], r["start"] + r["size"]) for r in asked]))
+                # Within the document, only the first of equal strings is left to compare.
+                _, new = np.unique(full[offsets], return_index=True)
+                late = np.delete(offsets, new)
+                stretch = np.split(late, np.flatnonzero(np.diff(late) > 1) + 1) if len(late) else []
+                yield pd.DataFrame({"string": full[offsets[new]].view(np.int64), "id": doc_id,
+                                    "at": crc << 32 | offsets[new], "length": 0})
+                yield pd.DataFrame({"string": 0, "id": doc_id, "at": [crc << 32 | int(x[0]) for x in stretch],
+                                    "length": [LENGTH - 1 + len(x) for x in stretch]})
 
     with_crc = named.withColumn("crc", text_mark("text"))
     single = stored(with_crc.join(to_compare, ["id", "crc"]).select("id", "text", "crc", "runs")
-                    .mapInPandas(strings, f"string long, id {id_type}, at long"), "strings")
-    earliest = single.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+                    .mapInPandas(strings, f"string long, id {id_type}, at long, length int"), "strings")
+    settled = single.where("length > 0").select("id", "at", "length")
+    single = single.where("length = 0").drop("length")
+    # Most strings are unique: count first, and move places only for the others.
+    often = stored(single.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
+    single = stored(single.join(often, "string"), "places")
+    earliest = single.groupBy("string").agg(F.min(place).alias("first"))
     more = (single.join(earliest, "string").where(place != F.col("first"))
             .select("id", "at", F.lit(LENGTH).alias("length")))
     start = F.col("at").bitwiseAND(F.lit(0xFFFFFFFF))
-    return (later.union(more)
+    return (later.union(settled).union(more)
             .groupBy("id", F.shiftrightunsigned("at", 32).alias("crc"))
             .agg(F.collect_list(F.struct(start.alias("start"), (start + F.col("length")).alias("end"))).alias("spans")))
 
