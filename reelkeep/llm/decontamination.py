@@ -91,8 +91,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     indexed = (fingerprints(items, ["key"]).withColumn("block", F.explode(block_keys("fingerprint")))
                .select("key", F.col("fingerprint").alias("item_print"), "block"))
     flips = F.from_json(F.lit(str(near)), "array<bigint>")
-    indexed = indexed.withColumn("flip", F.explode(flips)).select(
-        "key", "item_print", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
+    # Stored, so that the planner broadcasts it only if it is small.
+    indexed = stored(indexed.withColumn("flip", F.explode(flips)).select(
+        "key", "item_print", F.col("block").bitwiseXOR(F.col("flip")).alias("block")), "item-index")
     pairs = (fingerprints(different, ["window"]).withColumn("block", F.explode(block_keys("fingerprint")))
              .join(indexed, "block")
              .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= radius)
