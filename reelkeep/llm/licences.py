@@ -8,6 +8,8 @@ document of its own and as a notice inside one.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def digest(text: Column) -> Column:
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for variants, usual in SAME_WORDS:
         text = F.regexp_replace(text, variants, usual)
-    return F.sha2(text, 256)
+    # Never null, so that a join on it needs no null test, which would compute it twice.
+    return F.coalesce(F.sha2(text, 256), F.lit(""))
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id",
@@ -60,8 +63,8 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id
 
     Null, empty and wordless texts match nothing.  Repeated rows are counted
     together, a null id like any other.  Other columns are ignored."""
-    known = (licences.select("licence", digest(F.col("text")).alias("digest")).dropna().distinct()
-             .where(F.col("digest") != digest(F.lit(""))))
+    known = (licences.select("licence", digest(F.col("text")).alias("digest")).distinct()
+             .where(~F.col("digest").isin("", sha256(b"").hexdigest())))
     text = F.col("text")
     parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, r"\n")))
     pieces = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
