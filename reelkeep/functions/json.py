@@ -15,8 +15,16 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(c: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """Parse JSON text into a VARIANT; null when it is not one valid JSON document.
+
+    The parser stops after the first complete value.  So the text is parsed inside
+    an array and inside an object, and what follows it there must be found too:
+    text after the document breaks one of the two."""
+    body = F.col(c) if isinstance(c, str) else c
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit(',"e":0}')))
+    whole = (F.try_variant_get(listed, "$[1]", "int") == 0) & (F.try_variant_get(named, "$.e", "int") == 0)
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -21,8 +21,12 @@ def size_bytes(c: Column) -> Column:
     in petabytes."""
     number = F.regexp_extract(c, SIZE_PATTERN, 1)
     unit = F.upper(F.regexp_extract(c, SIZE_PATTERN, 2))
-    multiplier = F.lit(None).cast("decimal(20,0)")
+    multiplier = F.lit(None).cast("decimal(13,0)")
     for name, factor in reversed(list(UNIT_BYTES.items())):
-        multiplier = F.when(unit == F.lit(name), F.lit(factor).cast("decimal(20,0)")).otherwise(multiplier)
-    value = number.try_cast("decimal(38,10)") * multiplier
+        multiplier = F.when(unit == F.lit(name), F.lit(factor).cast("decimal(13,0)")).otherwise(multiplier)
+    # The whole part and up to 25 decimals are scaled apart, so that no digit is lost.
+    whole = F.concat(F.lit("0"), F.substring_index(number, ".", 1)).try_cast("decimal(25,0)") * multiplier
+    decimals = F.when(number.contains("."), F.substring_index(number, ".", -1)).otherwise("")
+    part = F.concat(F.lit("0."), decimals, F.lit("0")).try_cast("decimal(25,25)") * multiplier
+    value = whole.try_cast("decimal(20,0)") + part.cast("decimal(31,17)")
     return F.when(c.rlike(SIZE_PATTERN), F.bround(value, 0).try_cast("bigint"))

@@ -147,3 +147,8 @@ def list_items(c: Column | str) -> Column:
     pieces = F.transform(F.split(s, ","), strip)
     kept = F.filter(pieces, lambda x: x != F.lit(""))
     return F.when(s.isNull(), F.array().cast("array<string>")).otherwise(kept)
+
+
+def utc_format(instant: Column | str, pattern: str) -> Column:
+    """The instant as text in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(instant, F.current_timezone()), pattern)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.functions import json as J
 from reelkeep.functions.sizes import size_bytes
+from reelkeep.functions.text import utc_format
 from reelkeep.operators.sequence import look_back
 
 BACKUP_TYPES = ("full", "diff", "incr")
@@ -23,8 +24,8 @@ DEFAULT_LIMIT = 50
 
 # An ISO 8601 date-time: date, T or space, time with optional seconds and
 # fraction, then an optional Z or numeric offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
-_ZONED = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?\z"
+_ZONED = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)\z"
 
 ENTRY_COLUMNS = ("seq", "id", "when", "node", "stanza", "dbname", "type", "label", "repo_size_bytes",
                  "db_backup_bytes", "duration_sec", "wal_start", "wal_stop", "notes")
@@ -34,6 +35,7 @@ PUBLIC_COLUMNS = tuple(c for c in ENTRY_COLUMNS if c not in ("wal_start", "wal_s
 def iso_instant(text: Column) -> Column:
     """Read ISO 8601 date-time text as a UTC instant; zone-less text is UTC.
     Null when the text is not such a date-time."""
+    text = F.upper(text)
     zoned = F.when(text.rlike(_ZONED), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
@@ -104,7 +106,7 @@ def public_view(entries: DataFrame) -> DataFrame:
 
 def entry_payload(entries: DataFrame) -> Column:
     """The stored JSON payload of entries (all fields, nulls kept, plus ``id``)."""
-    when_text = F.concat(F.date_format(F.col("when"), "yyyy-MM-dd HH:mm:ss"),
+    when_text = F.concat(utc_format("when", "yyyy-MM-dd HH:mm:ss"),
                          F.when(F.date_format("when", "SSSSSS") != "000000",
                                 F.concat(F.lit("."), F.date_format("when", "SSSSSS"))).otherwise(F.lit("")),
                          F.lit("+00:00"))

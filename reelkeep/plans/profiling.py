@@ -83,12 +83,12 @@ def approx_key_counts(feeds: Mapping[str, DataFrame], rsd: float = 0.005) -> Dat
 def hot_keys(credits: DataFrame, min_share: float = 0.01,
              columns: tuple[str, ...] = ("tconst", "nconst")) -> DataFrame:
     """Keys carrying at least ``min_share`` of all rows, per key column, with
-    their share.  Counts are exact (partial aggregation per task), so a
+    their share.  Rows without a key count in the total only.  Counts are exact (partial aggregation per task), so a
     reported share is the true share."""
     total = credits.count()
     parts = []
     for c in columns:
-        counts = credits.groupBy(F.col(c).alias("key")).agg(F.count(F.lit(1)).alias("_n"))
+        counts = credits.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("key")).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(counts.where(F.col("_n") >= F.lit(min_share * total)).select(
             F.lit(c).alias("column_name"), "key", (F.col("_n") / F.lit(max(total, 1))).alias("share")))
     return _union(parts)

@@ -42,13 +42,13 @@ def _get(item: Column, name: str) -> Column:
 def _year_ok(v: Column) -> Column:
     """Absent, null, a JSON integer or a string of ASCII digits, within 0..9999."""
     as_int = F.when(J.is_integer(v), J.as_type(v, "decimal(38,0)")).when(
-        J.is_string(v) & J.text(v).rlike("^[0-9]+$"), J.text(v).try_cast("decimal(38,0)"))
+        J.is_string(v) & J.text(v).rlike(r"^[0-9]+\z"), J.text(v).try_cast("decimal(38,0)"))
     return J.is_absent_or_null(v) | F.coalesce(as_int.between(0, 9999), F.lit(False))
 
 
 def _year_value(v: Column) -> Column:
     ok_int = F.when(J.is_integer(v), J.as_type(v, "decimal(38,0)")).when(
-        J.is_string(v) & J.text(v).rlike("^[0-9]+$"), J.text(v).try_cast("decimal(38,0)"))
+        J.is_string(v) & J.text(v).rlike(r"^[0-9]+\z"), J.text(v).try_cast("decimal(38,0)"))
     return F.when(ok_int.between(0, 9999), ok_int).cast("int")
 
 

@@ -22,7 +22,9 @@ def snapshot_full(spark: SparkSession, sf_dir: str, at: str = "2026-12-31T00:00:
 
 def _changes(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
     out = new_folder(spark, f"changes-{kind}")
-    S.changeset(_snapshots(spark, sf_dir), kind).write.partitionBy("snapshot_no").parquet(out)
+    # One writer per backup, or a few where it is large, instead of a file from every task.
+    changes = S.changeset(_snapshots(spark, sf_dir), kind).hint("rebalance", "snapshot_no")
+    changes.write.partitionBy("snapshot_no").parquet(out)
     return spark.read.parquet(out).select(*S.CHANGE_COLUMNS)
 
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelkeep.functions.text import utc_format
+
 VALUE_COLUMNS = ("primaryname", "birthyear", "deathyear")
 ROW_COLUMNS = ("nconst",) + VALUE_COLUMNS
 CHANGE_COLUMNS = ("snapshot_no", "nconst", "op") + VALUE_COLUMNS
@@ -23,7 +25,7 @@ CHANGE_COLUMNS = ("snapshot_no", "nconst", "op") + VALUE_COLUMNS
 
 def snapshot_label(at: Column) -> Column:
     """A full-copy label: the time as YYYYMMDD-HHMMSS followed by F."""
-    return F.concat(F.date_format(at, "yyyyMMdd-HHmmss"), F.lit("F"))
+    return F.concat(utc_format(at, "yyyyMMdd-HHmmss"), F.lit("F"))
 
 
 def snapshot_full(table: DataFrame, folder: str, at: str = "2026-12-31T00:00:00Z") -> DataFrame:

@@ -45,6 +45,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="reelkeep-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -73,6 +75,8 @@ def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int =
     A file stream watches a folder; when ``path`` is a single file, the stream
     watches its folder restricted to that file name."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # A file may arrive long after its own time stamp; none is too old to be read.
+    reader = reader.option("maxFileAge", "36500d")
     if is_directory(spark, path):
         return reader, path
     folder, name = os.path.split(path.rstrip("/"))
