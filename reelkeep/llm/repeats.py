@@ -45,14 +45,18 @@ def string_ids(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return ids, refined(refined(ids, 32), LENGTH - 64)
 
 
+def window_least(ids: np.ndarray) -> np.ndarray:
+    """The least 32-byte identifier inside the 100-byte string at every offset."""
+    for step in (1, 2, 4, 8, 16, 32):
+        ids = np.minimum(ids[:-step], ids[step:])
+    return np.minimum(ids[:64 - WINDOW], ids[WINDOW - 64:])
+
+
 def runs(data: bytes) -> tuple[np.ndarray, ...]:
     """Runs of 100-byte strings with one mark: start, number of strings, mark,
     identifier of the whole run, and whether a string recurs inside the run."""
     short, full = string_ids(data)
-    least = short
-    for step in (1, 2, 4, 8, 16, 32):
-        least = np.minimum(least[:-step], least[step:])
-    least = np.minimum(least[:64 - WINDOW], least[WINDOW - 64:])
+    least = window_least(short)
     new = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
     # A run in periodic text can be long; cut, its ends still overlap and so identify it.
     starts = np.concatenate([np.arange(a, b, WINDOW) for a, b in zip(new[:-1], new[1:])]) \
@@ -66,6 +70,25 @@ def runs(data: bytes) -> tuple[np.ndarray, ...]:
     return starts, sizes, least[starts].view(np.int64), whole.view(np.int64), recurs
 
 
+def blocks(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Identifiers of the 100-byte strings at ``offsets``, and of the core of each
+    string's block, with its place.
+
+    A block holds up to 8 neighbouring strings, and its core is the 93 bytes that
+    they all contain.  It is placed by the last least 32-byte identifier inside the
+    string, so equal strings have equal cores."""
+    short, full = string_ids(data)
+    least = window_least(short)[offsets]
+    values, rank = np.unique(short, return_inverse=True)
+    places = np.sort(rank * len(short) + np.arange(len(short)))
+    wanted = np.searchsorted(values, least) * len(short)
+    last = places[np.searchsorted(places, wanted + offsets + WINDOW - 1, side="right") - 1] - wanted
+    at = last - (last - offsets) // 8 * 8
+    # 93 bytes are covered by three overlapping strings of 32.
+    core = refined(np.stack([short[at], short[at + 32], short[at + 61]]), 1)
+    return full[offsets].view(np.int64), refined(core, 1)[0].view(np.int64), at
+
+
 def without(data: bytes, spans: np.ndarray) -> tuple[bytes, int]:
     """The bytes outside all (start, end) spans, and the number of maximal removed runs."""
     edges = np.zeros(len(data) + 1, dtype=np.int64)
@@ -124,31 +147,27 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc_id, text, crc, asked in zip(batch["id"], batch["text"], batch["crc"], batch["runs"]):
-                _, full = string_ids(text.encode("utf-8", "replace"))
                 offsets = np.sort(np.concatenate([np.arange(r["start"], r["start"] + r["size"]) for r in asked]))
-                # Within the document, only the first of equal strings is left to compare.
-                _, new = np.unique(full[offsets], return_index=True)
-                late = np.delete(offsets, new)
-                stretch = np.split(late, np.flatnonzero(np.diff(late) > 1) + 1) if len(late) else []
-                yield pd.DataFrame({"string": full[offsets[new]].view(np.int64), "id": doc_id,
-                                    "at": crc << 32 | offsets[new], "length": 0})
-                yield pd.DataFrame({"string": 0, "id": doc_id, "at": [crc << 32 | int(x[0]) for x in stretch],
-                                    "length": [LENGTH - 1 + len(x) for x in stretch]})
+                full, core, at = blocks(text.encode("utf-8", "replace"), offsets)
+                cuts = np.flatnonzero((np.diff(at) != 0) | (np.diff(offsets) != 1)) + 1
+                for first, last in zip([0, *cuts], [*cuts, len(offsets)]):
+                    rows.append((core[first], doc_id, crc << 32 | int(offsets[first]), full[first:last]))
+            yield pd.DataFrame(rows, columns=["core", "id", "at", "strings"])
 
     with_crc = named.withColumn("crc", text_mark("text"))
     single = stored(with_crc.join(to_compare, ["id", "crc"]).select("id", "text", "crc", "runs")
-                    .mapInPandas(strings, f"string long, id {id_type}, at long, length int"), "strings")
-    settled = single.where("length > 0").select("id", "at", "length")
-    single = single.where("length = 0").drop("length")
-    # Most strings are unique: count first, and move places only for the others.
-    often = stored(single.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
-    single = stored(single.join(often, "string"), "places")
+                    .mapInPandas(strings, f"core long, id {id_type}, at long, strings array<long>"), "blocks")
+    # Most blocks have a core that occurs once, and so no string that recurs.
+    often = stored(single.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
+    single = stored(single.join(often, "core").select("id", "at", F.posexplode("strings").alias("k", "string"))
+                    .select("id", (F.col("at") + F.col("k")).alias("at"), "string"), "places")
     earliest = single.groupBy("string").agg(F.min(place).alias("first"))
     more = (single.join(earliest, "string").where(place != F.col("first"))
             .select("id", "at", F.lit(LENGTH).alias("length")))
     start = F.col("at").bitwiseAND(F.lit(0xFFFFFFFF))
-    return (later.union(settled).union(more)
+    return (later.union(more)
             .groupBy("id", F.shiftrightunsigned("at", 32).alias("crc"))
             .agg(F.collect_list(F.struct(start.alias("start"), (start + F.col("length")).alias("end"))).alias("spans")))
 
