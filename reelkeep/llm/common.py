@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkeep.session import new_folder
@@ -14,10 +14,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs a re-read, not a re-run.  Spark deletes the shuffle files of finished
     jobs when the JVM collects its garbage, which is asked for here: on large
     inputs they would otherwise pile up over the steps of an operator."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Steps(df.sparkSession).store(df, name)
+
+
+class Steps:
+    """The tables that one run of an operator stores between its steps.  Those
+    that no later step reads can be removed before the run ends, so that the disk
+    holds a few steps at a time and not all of them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = self.paths[name] = new_folder(self.spark, name)
+        df.write.parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that this object stored."""
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_bytes(column: str | Column) -> Column:

@@ -24,25 +24,33 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.llm.common import stored
+from reelkeep.llm.common import Steps
 from reelkeep.llm.shingles import BASE, mix
 
 LENGTH = 100
 WINDOW = LENGTH - 32 + 1
 
 
+CHUNK = 1 << 18
+
+
 def refined(ids: np.ndarray, step: int) -> np.ndarray:
     """Identifiers of longer strings: those of each offset and of the one ``step`` later."""
-    return mix(ids[:-step] * np.uint64(BASE) + ids[step:])
+    return ids[:-step] * np.uint64(pow(BASE, step, 1 << 64)) + ids[step:]
+
+
+def string_ids(data: bytes) -> np.ndarray:
+    """Identifiers of the 32-byte string at every offset."""
+    eights = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
+    return refined(refined(mix(eights), 8), 16)
 
 
-def string_ids(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the 32-byte and the 100-byte string at every offset."""
-    ids = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
-    for step in (1, 2, 4):
-        ids = ids[:-step] << np.uint64(8 * step) | ids[step:]
-    ids = refined(refined(ids, 8), 16)
-    return ids, refined(refined(ids, 32), LENGTH - 64)
+def long_ids(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Identifiers of the 100-byte strings at ``offsets``."""
+    places = offsets + np.array([[0], [32], [LENGTH - 64], [LENGTH - 32]])
+    a, b, c, d = ids[places]
+    by_32, by_36 = (np.uint64(pow(BASE, step, 1 << 64)) for step in (32, LENGTH - 64))
+    return (a * by_32 + b) * by_36 + (c * by_32 + d)
 
 
 def window_least(ids: np.ndarray) -> np.ndarray:
@@ -52,22 +60,40 @@ def window_least(ids: np.ndarray) -> np.ndarray:
     return np.minimum(ids[:64 - WINDOW], ids[WINDOW - 64:])
 
 
-def runs(data: bytes) -> tuple[np.ndarray, ...]:
-    """Runs of 100-byte strings with one mark: start, number of strings, mark,
-    identifier of the whole run, and whether a string recurs inside the run."""
-    short, full = string_ids(data)
-    least = window_least(short)
-    new = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
+def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Runs of 100-byte strings with one mark, in texts of 100 bytes or more: number
+    of the text, start, number of strings, mark, identifier of the whole run, and
+    whether a string may recur inside the run."""
+    ids = string_ids(b"".join(texts))
+    least = window_least(ids)
+    ends = np.cumsum([len(t) for t in texts])
+    begins = np.append(0, ends[:-1])
+    new = np.append(True, least[1:] != least[:-1])
+    new[begins] = True
+    new[ends[:-1] - LENGTH + 1] = True  # strings from here on would leave their text
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.append(starts, len(least)))
     # A run in periodic text can be long; cut, its ends still overlap and so identify it.
-    starts = np.concatenate([np.arange(a, b, WINDOW) for a, b in zip(new[:-1], new[1:])]) \
-        if np.diff(new).max() > WINDOW else new[:-1]
+    for long in np.flatnonzero(sizes > WINDOW):
+        new[starts[long]:starts[long] + sizes[long]:WINDOW] = True
+    starts = np.flatnonzero(new)
     sizes = np.diff(np.append(starts, len(least)))
-    whole = mix(refined(np.stack([full[starts], full[starts + sizes - 1]]), 1)[0] + sizes.astype(np.uint64))
-    inside = full ^ mix(np.repeat(np.arange(1, len(starts) + 1, dtype=np.uint64), sizes))
-    ordered = np.sort(inside)
-    again = ordered[1:][ordered[1:] == ordered[:-1]]
-    recurs = np.logical_or.reduceat(np.isin(inside, again), starts) if len(again) else np.zeros(len(starts), dtype=bool)
-    return starts, sizes, least[starts].view(np.int64), whole.view(np.int64), recurs
+
+    # Where a string recurs inside a run the text is periodic, so an identifier that
+    # is the least of those from its place on comes again at once.
+    recurs = np.zeros(len(starts) + 1, dtype=bool)
+    ahead = np.lib.stride_tricks.sliding_window_view(ids, WINDOW)
+    for part in range(0, len(least), CHUNK):
+        lowest = part + np.flatnonzero(ids[part:part + CHUNK][:len(least) - part] == least[part:part + CHUNK])
+        again = lowest[(ahead[lowest][:, 1:] == ids[lowest, None]).any(axis=1)]
+        run = np.searchsorted(starts, again, side="right") - 1
+        recurs[run] = recurs[run - 1] = True
+
+    text = np.searchsorted(begins, starts, side="right") - 1
+    inside = starts < ends[text] - LENGTH + 1
+    text, starts, sizes, recurs = text[inside], starts[inside], sizes[inside], recurs[:-1][inside]
+    whole = mix(long_ids(ids, starts) * np.uint64(BASE) + long_ids(ids, starts + sizes - 1)) + sizes.astype(np.uint64)
+    return text, starts - begins[text], sizes, least[starts].view(np.int64), mix(whole).view(np.int64), recurs
 
 
 def blocks(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,16 +103,14 @@ def blocks(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     A block holds up to 8 neighbouring strings, and its core is the 93 bytes that
     they all contain.  It is placed by the last least 32-byte identifier inside the
     string, so equal strings have equal cores."""
-    short, full = string_ids(data)
-    least = window_least(short)[offsets]
-    values, rank = np.unique(short, return_inverse=True)
-    places = np.sort(rank * len(short) + np.arange(len(short)))
-    wanted = np.searchsorted(values, least) * len(short)
-    last = places[np.searchsorted(places, wanted + offsets + WINDOW - 1, side="right") - 1] - wanted
+    short = string_ids(data)
+    windows = np.lib.stride_tricks.sliding_window_view(short, WINDOW)[:, ::-1]
+    last = offsets + WINDOW - 1 - np.concatenate(
+        [windows[part].argmin(axis=1) for part in np.array_split(offsets, len(offsets) // 4096 + 1)])
     at = last - (last - offsets) // 8 * 8
     # 93 bytes are covered by three overlapping strings of 32.
-    core = refined(np.stack([short[at], short[at + 32], short[at + 61]]), 1)
-    return full[offsets].view(np.int64), refined(core, 1)[0].view(np.int64), at
+    core = refined(refined(np.stack([short[at], short[at + 32], short[at + 61]]), 1), 1)[0]
+    return long_ids(short, offsets).view(np.int64), core.view(np.int64), at
 
 
 def without(data: bytes, spans: np.ndarray) -> tuple[bytes, int]:
@@ -111,32 +135,34 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in range(0, len(batch), 512):
-                found, ids, marks = [], [], []
-                rows = batch.iloc[part:part + 512]
-                for doc_id, text in zip(rows["id"], rows["text"]):
-                    data = text.encode("utf-8", "replace")
-                    found.append(runs(data))
-                    ids += [doc_id] * len(found[-1][0])
-                    marks.append(np.full(len(found[-1][0]), crc32(data) >> 1 << 32, dtype=np.int64) | found[-1][0])
-                if found:
-                    _, size, mark, whole, recurs = (np.concatenate(c) for c in zip(*found))
-                    yield pd.DataFrame({"id": ids, "at": np.concatenate(marks), "size": size, "mark": mark,
-                                        "whole": whole, "recurs": recurs})
+            texts = [text.encode("utf-8", "replace") for text in batch["text"]]
+            total = np.cumsum([len(t) for t in texts]) // CHUNK
+            cuts = np.flatnonzero(np.diff(total)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(texts)]):
+                if first < last:
+                    some = texts[first:last]
+                    text, start, size, mark, whole, recurs = runs(some)
+                    crc = np.array([crc32(t) >> 1 << 32 for t in some], dtype=np.int64)
+                    yield pd.DataFrame({"id": batch["id"].to_numpy()[first:last][text], "at": crc[text] | start,
+                                        "size": size, "mark": mark, "whole": whole, "recurs": recurs})
 
     # ``at`` holds the mark of the text and the offset, so that rows that repeat
     # an id with another text stay apart.
     every = named.mapInPandas(
         find_runs, f"id {id_type}, at long, size int, mark long, whole long, recurs boolean")
-    repeated = stored(every.groupBy("mark").agg(F.count("*").alias("n"), F.max("recurs").alias("r"))
-                      .where("n > 1 or r").select("mark"), "marks")
-    shared = stored(every.join(repeated, "mark"), "runs")
+    steps = Steps(docs.sparkSession)
+    repeated = steps.store(every.groupBy("mark").agg(F.count("*").alias("n"), F.max("recurs").alias("r"))
+                           .where("n > 1 or r").select("mark"), "marks")
+    shared = steps.store(every.join(repeated, "mark"), "runs")
+    steps.remove("marks")
     place = F.struct("id", "at")
-    first = stored(shared.groupBy("whole").agg(
+    first = steps.store(shared.groupBy("whole").agg(
         F.min(place).alias("first"), F.first("mark").alias("mark"), F.first("size").alias("size"),
         F.max("recurs").alias("recurs"), F.count("*").alias("n")), "first-runs")
-    later = (shared.join(first.where("n > 1").select("whole", "first"), "whole").where(place != F.col("first"))
-             .select("id", "at", (F.col("size") + LENGTH - 1).alias("length")))
+    later = steps.store(
+        shared.join(first.where("n > 1").select("whole", "first"), "whole").where(place != F.col("first"))
+        .select("id", "at", (F.col("size") + LENGTH - 1).alias("length")), "later-runs")
+    steps.remove("runs")
 
     # Runs that differ as a whole can still share strings if they share a mark.
     mixed = first.groupBy("mark").agg(F.count("*").alias("runs"), F.max("recurs").alias("again")).where("runs > 1 or again")
@@ -157,19 +183,23 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pd.DataFrame(rows, columns=["core", "id", "at", "strings"])
 
     with_crc = named.withColumn("crc", text_mark("text"))
-    single = stored(with_crc.join(to_compare, ["id", "crc"]).select("id", "text", "crc", "runs")
+    single = steps.store(with_crc.join(to_compare, ["id", "crc"]).select("id", "text", "crc", "runs")
                     .mapInPandas(strings, f"core long, id {id_type}, at long, strings array<long>"), "blocks")
+    steps.remove("first-runs")
     # Most blocks have a core that occurs once, and so no string that recurs.
-    often = stored(single.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
-    single = stored(single.join(often, "core").select("id", "at", F.posexplode("strings").alias("k", "string"))
+    often = steps.store(single.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
+    single = steps.store(single.join(often, "core").select("id", "at", F.posexplode("strings").alias("k", "string"))
                     .select("id", (F.col("at") + F.col("k")).alias("at"), "string"), "places")
+    steps.remove("blocks", "repeated-cores")
     earliest = single.groupBy("string").agg(F.min(place).alias("first"))
     more = (single.join(earliest, "string").where(place != F.col("first"))
             .select("id", "at", F.lit(LENGTH).alias("length")))
     start = F.col("at").bitwiseAND(F.lit(0xFFFFFFFF))
-    return (later.union(more)
+    spans = steps.store(later.union(more)
             .groupBy("id", F.shiftrightunsigned("at", 32).alias("crc"))
-            .agg(F.collect_list(F.struct(start.alias("start"), (start + F.col("length")).alias("end"))).alias("spans")))
+            .agg(F.collect_list(F.struct(start.alias("start"), (start + F.col("length")).alias("end"))).alias("spans")), "spans")
+    steps.remove("later-runs", "places")
+    return spans
 
 
 def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -196,7 +226,7 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     and are cut alike; different texts under one id are taken in order of a
     checksum.  Rows with a null id stay whole.  Other columns are ignored."""
     more = [carried] if carried else []
-    spans = stored(repeated_spans(docs, id_column, text_column), "spans")
+    spans = repeated_spans(docs, id_column, text_column)
     named = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
                         *[F.col(c).alias("carried") for c in more])
     joined = named.withColumn("crc", text_mark("text")).join(spans, ["id", "crc"], "left")

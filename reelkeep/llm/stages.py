@@ -49,10 +49,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in an earlier document, and count characters anew.
     A character that is cut in part goes as a whole."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    cut = repeats.cut_repeats(rows, carried="row")
-    text = F.when(F.col("n_removed") > 0, F.pandas_udf(_readable, "string")("kept")).otherwise(F.col("row.text"))
-    cut = cut.withColumn("left", text)
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    rows = docs.select("doc_id", "text", F.struct(*others, F.isnull("text").alias("_no_text")).alias("row"))
+    text = F.when(~F.col("row._no_text"), F.pandas_udf(_readable, "string")("kept"))
+    cut = repeats.cut_repeats(rows, carried="row").withColumn("left", text)
     new = {"text": F.col("left"), "n_chars": F.length("left").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
