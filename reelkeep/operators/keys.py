@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RN = "_row_in_key"
+RANK = ["_class", "_o1", "_o2"]
 
 
 def _order(cols: Sequence[str | Column], descending: bool) -> list[Column]:
@@ -72,17 +73,26 @@ def apply_ordered(target: DataFrame, items: DataFrame, key: Sequence[str],
     Replaying the sequence one item at a time leaves, per key: the last upsert
     if any item upserted it, else the stored row, else the first insert.  That
     is one ranking, so the whole sequence is applied with a single shuffle."""
-    cols = target.columns
+    return apply_moves(target, ranked_moves(items, target.columns, order, is_upsert), key)
+
+
+def ranked_moves(items: DataFrame, cols: Sequence[str], order: Sequence[str], is_upsert: str) -> DataFrame:
+    """``cols`` of the items with the ``RANK`` columns by which one of them wins its key.
+    The winner of a set is the winner of its parts' winners, in whatever order those come."""
     o1, o2 = order
-    zero = F.lit(0).cast("bigint")
-    stored = target.select(*cols, F.lit(1).alias("_class"), zero.alias("_o1"), zero.alias("_o2"))
     up = F.col(is_upsert)
-    moves = items.select(
+    return items.select(
         *cols,
         F.when(up, F.lit(2)).otherwise(F.lit(0)).alias("_class"),
         # Upserts: the latest wins.  Inserts: the earliest wins, so negate.
         F.when(up, F.col(o1)).otherwise(-F.col(o1)).cast("bigint").alias("_o1"),
         F.when(up, F.col(o2)).otherwise(-F.col(o2)).cast("bigint").alias("_o2"),
     )
-    ranked = last_per_key(stored.unionByName(moves), key, ["_class", "_o1", "_o2"])
-    return ranked.select(*cols)
+
+
+def apply_moves(target: DataFrame, moves: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``target`` after ranked moves: a stored row gives way to upserts and stays before inserts."""
+    cols = target.columns
+    zero = F.lit(0).cast("bigint")
+    stored = target.select(*cols, F.lit(1).alias("_class"), zero.alias("_o1"), zero.alias("_o2"))
+    return last_per_key(stored.unionByName(moves.select(*cols, *RANK)), key, RANK).select(*cols)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,7 @@ from reelkeep.operators.constraints import (
     ELIGIBLE, INVALID, ORPHANED, bad_id, judge, quarantine_rows, too_long, violations,
 )
 from reelkeep.operators.keys import insert_ignore_rows
-from reelkeep.sources.tables import declared_schema, read_table, read_table_or_empty, table_dir, table_exists
+from reelkeep.sources.tables import append_table, declared_schema, read_table, read_table_or_empty, table_exists
 from reelkeep.specs import LOAD_ORDER, TABLES, TableSpec, ancestors
 
 # ---------------------------------------------------------------------------
@@ -243,10 +243,10 @@ CANDIDATES: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
 }
 
 
-def typed_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Project to the table's declared columns, types and column metadata."""
+def typed_rows(df: DataFrame, spec: TableSpec, more: Sequence[Column] = ()) -> DataFrame:
+    """Project to the table's declared columns, types and column metadata, and ``more`` columns."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata)
-                       for f in declared_schema(spec.name).fields])
+                       for f in declared_schema(spec.name).fields], *more)
 
 
 def judged_candidates(name: str, feeds: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -346,7 +346,7 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
         stored = read_table_or_empty(spark, warehouse, name)
         # The first append creates the table (an empty result still writes
         # its schema).
-        new_rows(judged, spec, stored).write.mode("append").parquet(table_dir(warehouse, name))
+        append_table(new_rows(judged, spec, stored), warehouse, name)
 
     # Tables of one level do not depend on each other: submit their jobs
     # together so the scheduler can fill the cluster; levels run in order.

@@ -69,13 +69,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int = 1):
+FILES_PER_BATCH = 1000
+
+
+def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int = FILES_PER_BATCH):
     """A Parquet file-stream reader for ``path`` and the folder to start it on.
 
     A file stream watches a folder; when ``path`` is a single file, the stream
     watches its folder restricted to that file name."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file may arrive long after its own time stamp; none is too old to be read.
+    # Spark therefore remembers every file it has read, so archive finished files from time to time.
     reader = reader.option("maxFileAge", "36500d")
     if is_directory(spark, path):
         return reader, path

@@ -42,7 +42,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
-    return _exists(spark, table_dir(warehouse, name))
+    return _exists(spark, _current_version(spark, warehouse, name))
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> bool:
@@ -58,17 +58,31 @@ def create_tables(spark: SparkSession, warehouse: str, names: Iterable[str] | No
     Returns the names created."""
     created = []
     for name in names or TABLES:
-        if create_table(spark, table_dir(warehouse, name), declared_schema(name)):
+        if create_table(spark, _current_version(spark, warehouse, name), declared_schema(name)):
             created.append(name)
     return created
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """A stored catalogue table, read with its declared schema.
-
-    Giving the schema saves the footer-reading job that schema inference
-    would start for every read."""
-    return spark.read.schema(declared_schema(name)).parquet(table_dir(warehouse, name))
+    """The current version of a stored catalogue table.
+
+    A table as first created is read with its declared schema, which saves the
+    footer-reading job that schema inference would start for every read; a
+    widened one has its own column limits."""
+    path = _current_version(spark, warehouse, name)
+    if path == table_dir(warehouse, name):
+        return spark.read.schema(declared_schema(name)).parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_table(df: DataFrame, warehouse: str, name: str) -> None:
+    """Append rows to the current version of a catalogue table, creating it if needed."""
+    spark = df.sparkSession
+    path = _current_version(spark, warehouse, name)
+    if path != table_dir(warehouse, name):
+        limits = {f.name: f.metadata for f in spark.read.parquet(path).schema.fields}
+        df = df.select(*[F.col(c).alias(c, metadata=limits[c]) for c in df.columns])
+    df.write.mode("append").parquet(path)
 
 
 def read_table_or_empty(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -145,8 +159,3 @@ def _current_version(spark: SparkSession, warehouse: str, table: str) -> str:
 def _next_version(spark: SparkSession, warehouse: str, table: str) -> str:
     versions = _versions(spark, warehouse, table)
     return f"{warehouse.rstrip('/')}/_versions/{table}/{(versions[-1] + 1) if versions else 1}"
-
-
-def current_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The latest version of a table (after any schema change)."""
-    return spark.read.parquet(_current_version(spark, warehouse, name))

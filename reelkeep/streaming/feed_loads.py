@@ -1,39 +1,40 @@
-"""Continuous feed loads: feed rows arrive as a file stream, in line order, and
-each micro-batch is loaded like a batch load against what earlier
-micro-batches stored.
+"""Continuous feed loads: feed rows arrive as a file stream, and each micro-batch
+is judged like a batch load.
 
-Restart safety: every micro-batch writes its new rows (and its quarantine)
-into its own folder ``batch=<id>``, replacing that folder when a batch is
-replayed after a failure, and judges its rows only against batches with a
-lower id.  Structured Streaming's checkpoint records which batches are done,
-so a restarted job continues after the last committed batch and a replayed
-batch produces exactly the same files.
+Every micro-batch writes, into its own folder ``batch=<id>``, the rows that win
+their key within the batch, with their place in the feed.  The table is the row
+with the earliest place per key, so it does not matter in which order files
+arrive or how they fall into batches, and a micro-batch reads no earlier one.
+
+Restart safety: Structured Streaming's checkpoint records which batches are done;
+a batch replayed after a failure replaces its folder with the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from reelkeep.operators.constraints import ELIGIBLE, quarantine_rows
-from reelkeep.session import stream_reader
-from reelkeep.plans.catalog import judged_candidates, new_rows
+from reelkeep.operators.keys import first_per_key
+from reelkeep.session import FILES_PER_BATCH, stream_reader
+from reelkeep.plans.catalog import judged_candidates, typed_rows
 from reelkeep.sources.tables import create_table, declared_schema, read_table
 from reelkeep.specs import TABLES, feed_schema
 
 BATCH = "batch"
+PLACE = ["line_no", "item_no"]
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table a stream has written so far (all batches)."""
-    return spark.read.parquet(f"{root}/{name}").drop(BATCH)
+def _stored_schema(name: str) -> StructType:
+    return StructType([*declared_schema(name).fields, *[StructField(c, LongType()) for c in PLACE]])
 
 
-def _ensure(spark: SparkSession, root: str, name: str) -> None:
-    # An empty batch -1 folder gives the table its schema before any data.
-    schema = declared_schema(name)
-    create_table(spark, f"{root}/{name}/{BATCH}=-1", schema)
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table a stream has written so far (all batches)."""
+    rows = spark.read.schema(_stored_schema(name).add(BATCH, IntegerType())).parquet(f"{root}/{name}")
+    return first_per_key(rows, TABLES[name].key, [*PLACE, BATCH]).drop(*PLACE, BATCH)
 
 
 def load_batch(batch: DataFrame, batch_id: int, name: str, warehouse: str, root: str) -> None:
@@ -47,27 +48,22 @@ def load_batch(batch: DataFrame, batch_id: int, name: str, warehouse: str, root:
     candidates = judged_candidates(name, {spec.feed: batch}, parents)
     candidates.write.mode("overwrite").parquet(judged_path)
     judged = spark.read.schema(candidates.schema).parquet(judged_path)
-    # Only stored rows whose key occurs in this batch can conflict with it.
-    # The semi-join against the batch's keys is planned from the small side
-    # (AQE broadcasts it when its measured size allows), so a micro-batch
-    # does not shuffle the whole stored table.
-    batch_keys = judged.where(F.col("_status") == ELIGIBLE).select(*spec.key)
-    stored = (spark.read.schema(declared_schema(name).add(BATCH, IntegerType())).parquet(f"{root}/{name}")
-              .where(F.col(BATCH) < F.lit(batch_id)).drop(BATCH)
-              .join(batch_keys, list(spec.key), "left_semi"))
-    new_rows(judged, spec, stored).write.mode("overwrite").parquet(f"{root}/{name}/{BATCH}={batch_id}")
+    winners = first_per_key(judged.where(F.col("_status") == ELIGIBLE), spec.key, PLACE)
+    places = [F.col(c).cast("long").alias(c) for c in PLACE]
+    typed_rows(winners, spec, places).write.mode("overwrite").parquet(f"{root}/{name}/{BATCH}={batch_id}")
     (quarantine_rows(judged, name).write.mode("overwrite")
      .parquet(f"{root}/_quarantine/{name}/{BATCH}={batch_id}"))
 
 
 def start_feed_load(spark: SparkSession, source: str, name: str, warehouse: str, root: str,
-                    checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                    checkpoint: str, files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
     """Start streaming the feed files under ``source`` into table ``name``.
 
     ``warehouse`` holds the parent tables (loaded in batch beforehand); the
     streamed table and its quarantine are written under ``root``."""
     spec = TABLES[name]
-    _ensure(spark, root, name)
+    # An empty batch gives the table its schema before any data.
+    create_table(spark, f"{root}/{name}/{BATCH}=-1", _stored_schema(name))
     reader, folder = stream_reader(spark, source, feed_schema(spec.feed), files_per_batch)
     feed = reader.parquet(folder)
     writer = (feed.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, name, warehouse, root))

@@ -37,9 +37,9 @@ def stream_load_principals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_load_name_basics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the person feed into the name_basics table.  The first row per
-    person id wins, within a micro-batch and against earlier ones, so the
-    result equals the batch load when files arrive in line order."""
+    """Stream the person feed into the name_basics table.  The first line per
+    person id wins, in whatever order the files arrive, so the result equals the
+    batch load."""
     return _stream_feed(spark, sf_dir, "name_basics", [])
 
 
@@ -49,7 +49,7 @@ def stream_write_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = catalog.load_catalog(spark, Feeds(spark, sf_dir), warehouse, ["name_basics"])
     base = run.table("name_basics")
     root = new_folder(spark, "person-writes")
-    query = start_person_writes(spark, table_path(sf_dir, "write_requests"), base, root, f"{root}/_checkpoint")
+    query = start_person_writes(spark, table_path(sf_dir, "write_requests"), root, f"{root}/_checkpoint")
     query.awaitTermination()
     return current_people(spark, base, f"{root}/changes")
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from reelkeep.plans.backup_log import log_append
-from reelkeep.session import stream_reader
+from reelkeep.session import FILES_PER_BATCH, stream_reader
 
 
 def start_log_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                     files_per_batch: int = 1, available_now: bool = True):
+                     files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
     """Start appending the accepted posts found under ``source`` to ``log_path``."""
     schema = spark.read.parquet(source).schema
     reader, folder = stream_reader(spark, source, schema, files_per_batch)

@@ -3,65 +3,51 @@ each micro-batch validates its requests, writes their receipts and applies the
 accepted items to the current person table.
 
 The table is kept as a base version plus one change folder per micro-batch
-(``batch=<id>``) holding the new rows of the keys that batch touched.  The
-current table is, per key, the row of the highest batch that touched it, else
-the base row.  A micro-batch reads only batches with a lower id and replaces
-its own folder, so a replay after a restart writes the same rows again and no
-request is applied twice.
+(``batch=<id>``), which holds for each person the item that wins within the
+batch, with its rank.  The current table is the highest-ranking row per person,
+so it does not matter in which order request files arrive or how they fall into
+batches.  A micro-batch reads no earlier one and replaces its own folder, so a
+replay after a restart writes the same rows again and no request counts twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelkeep.operators.keys import apply_ordered, last_per_key
+from reelkeep.operators.keys import RANK, apply_moves, last_per_key, ranked_moves
 from reelkeep.plans import requests as R
-from reelkeep.session import stream_reader
+from reelkeep.session import FILES_PER_BATCH, stream_reader
 from reelkeep.specs import PERSON_SCHEMA
 
 BATCH = "batch"
 COLUMNS = PERSON_SCHEMA.fieldNames()
 
 
-def current_people(spark: SparkSession, base: DataFrame, changes_root: str,
-                   before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """The person table after every change batch (or those below ``before``),
-    optionally only for the ``nconst`` values in ``keys``."""
-    changes = spark.read.parquet(changes_root)
-    if before is not None:
-        changes = changes.where(F.col(BATCH) < F.lit(before))
-    if keys is not None:
-        # Narrow both sides to the touched keys before merging versions.
-        base = base.join(keys, "nconst", "left_semi")
-        changes = changes.join(keys, "nconst", "left_semi")
-    versions = (base.select(*COLUMNS, F.lit(-1).cast("bigint").alias(BATCH))
-                .unionByName(changes.select(*COLUMNS, F.col(BATCH).cast("bigint"))))
-    return last_per_key(versions, ["nconst"], [BATCH]).select(*COLUMNS)
+def current_people(spark: SparkSession, base: DataFrame, changes_root: str) -> DataFrame:
+    """The person table after every change batch."""
+    return apply_moves(base.select(*COLUMNS), spark.read.parquet(changes_root), ["nconst"])
 
 
-def apply_batch(requests: DataFrame, batch_id: int, base: DataFrame, root: str) -> None:
-    spark = requests.sparkSession
+def _moves(requests: DataFrame) -> DataFrame:
+    items = ranked_moves(R.accepted_items(requests), COLUMNS, ["request_id", "item_no"], "upsert")
+    return last_per_key(items, ["nconst"], RANK)
+
+
+def apply_batch(requests: DataFrame, batch_id: int, root: str) -> None:
     R.write_receipts(requests).write.mode("overwrite").parquet(f"{root}/receipts/{BATCH}={batch_id}")
-    items = R.accepted_items(requests)
-    touched = items.select("nconst").distinct()
-    affected = current_people(spark, base, f"{root}/changes", before=batch_id, keys=touched)
-    updated = apply_ordered(affected, items, ["nconst"], ["request_id", "item_no"], "upsert")
-    updated.write.mode("overwrite").parquet(f"{root}/changes/{BATCH}={batch_id}")
+    _moves(requests).write.mode("overwrite").parquet(f"{root}/changes/{BATCH}={batch_id}")
 
 
-def start_person_writes(spark: SparkSession, source: str, base: DataFrame, root: str, checkpoint: str,
-                        files_per_batch: int = 1, available_now: bool = True):
-    """Start applying the request files under ``source`` to ``base``.  The
-    base must be stored (not recomputed per batch)."""
+def start_person_writes(spark: SparkSession, source: str, root: str, checkpoint: str,
+                        files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
+    """Start storing what the request files under ``source`` change; see ``current_people``."""
     schema = spark.read.parquet(source).schema
-    empty = spark.createDataFrame([], PERSON_SCHEMA)
     empty_path = f"{root}/changes/{BATCH}=-1"
     if not _exists(spark, empty_path):
-        empty.write.parquet(empty_path)
+        _moves(spark.createDataFrame([], schema)).write.parquet(empty_path)
     reader, folder = stream_reader(spark, source, schema, files_per_batch)
     stream = reader.parquet(folder)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, base, root))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from reelkeep.plans import catalog
 from reelkeep.plans.catalog_jobs import clean_nulls, cast_flag, cast_int, explode_list, fk_filter, load_ratings
 from reelkeep.plans.sql import sql_text
-from reelkeep.specs import FEED_COLUMNS, feed_schema
+from reelkeep.sources.feeds import Feeds
+from reelkeep.sources.tables import read_table, widen_columns
+from reelkeep.specs import FEED_COLUMNS, WIDENED_COLUMNS, feed_schema
 
 
 def _feeds(spark, **rows):
@@ -157,3 +159,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     split = {name: feeds[name].repartition(7, F.rand(3)) for name in FEED_COLUMNS}
     b = catalog.load_catalog(spark, split, _fresh(), ["principals"], with_parents=True).table("principals")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_loads_after_widening_reach_the_widened_table(spark, scratch):
+    def titles(ids):
+        rows = [(i, f"tt{i}", "movie", "A", "A", "0", "1990", None, "90", None) for i in ids]
+        return Feeds(spark, scratch, {"title_feed": spark.createDataFrame(rows, feed_schema("title_feed"))})
+
+    catalog.load_catalog(spark, titles([1, 2]), scratch, ["title_basics"])
+    column = next(c for t, c in WIDENED_COLUMNS if t == "title_basics")
+    assert [r["rows"] for r in widen_columns(spark, scratch, [("title_basics", column)]).collect()] == [2]
+    run = catalog.load_catalog(spark, titles([2, 3, 4]), scratch, ["title_basics"])
+    assert run.report().first()["inserted"] == 2
+    assert sorted(r["tconst"] for r in read_table(spark, scratch, "title_basics").collect()) == ["tt1", "tt2", "tt3", "tt4"]
+    again = widen_columns(spark, scratch, [("title_basics", column)]).first()
+    assert (again["rows"], again["max_length"]) == (4, None)
