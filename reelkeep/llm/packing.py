@@ -29,6 +29,9 @@ from reelkeep.llm.common import stored
 # The public split pattern of the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Bytes of token ids that a task gathers before it hands them on.
+FRAME_BYTES = 4 << 20
+
 _encoders: dict[str, object] = {}
 
 
@@ -61,7 +64,7 @@ def token_pieces(docs: DataFrame, id_column: str, text_column: str, capacity: in
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe, seen, part = encoder(tokenizer_dir), Counter(), TaskContext.get().partitionId()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch["id"], batch["text"]):
                 ids = np.array(bpe.encode_ordinary(text or "") + [end_id], dtype="<u4")
                 # The remainder comes first, so that all later pieces are full.
@@ -73,6 +76,10 @@ def token_pieces(docs: DataFrame, id_column: str, text_column: str, capacity: in
                     rows.append((*row, own.astype(np.int32)) if with_ids else row)
                     seen[len(own)] += 1
                     start, stop, piece = stop, stop + capacity, piece + 1
+                    held += own.nbytes * with_ids
+                    if held >= FRAME_BYTES:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(cut, schema)
@@ -150,20 +157,18 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, en
     keys = plan["length"].to_numpy() << 44 | plan["rank"].to_numpy()
     each, offset, sequence, first = (plan[c].to_numpy() for c in ("each", "offset", "sequence", "rank"))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            length, rank = batch["length"].to_numpy(np.int64), batch["rank"].to_numpy(np.int64)
-            at = np.searchsorted(keys, length << 44 | rank, side="right") - 1
-            turn = rank - first[at]
-            batch["sequence_id"] = sequence[at] + turn // each[at]
-            batch["offset"] = offset[at] + turn % each[at] * length
-            yield batch.drop(columns=["rank"])
+    # Only lengths and ranks go to Python; the token ids stay where they are.
+    @F.pandas_udf("struct<sequence_id:long,offset:long>")
+    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        length, rank = lengths.to_numpy(np.int64), ranks.to_numpy(np.int64)
+        at = np.searchsorted(keys, length << 44 | rank, side="right") - 1
+        turn = rank - first[at]
+        return pd.DataFrame({"sequence_id": sequence[at] + turn // each[at],
+                             "offset": offset[at] + turn % each[at] * length})
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = by_part.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(before, ["length", "part"]).select(
-        "id", "piece", "start", F.col("length").cast("long"), "ids_crc32", *["ids"] * with_ids,
-        (F.col("before") + F.col("nth")).alias("rank"))
-    places = {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}
-    return (ranked.mapInPandas(place, ranked.drop("rank").withColumns(places).schema)
-            .withColumnRenamed("id", id_column))
+    ranked = pieces.join(before, ["length", "part"]).withColumn("length", F.col("length").cast("long"))
+    placed = ranked.withColumn("place", place("length", F.col("before") + F.col("nth")))
+    return placed.select(F.col("id").alias(id_column), "piece", "start", "length", "ids_crc32", *["ids"] * with_ids,
+                         "place.sequence_id", "place.offset")

@@ -30,8 +30,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in training sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Pack the documents into training sequences of 1,024 tokens, with their token ids."""
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from reelkeep.llm import (context_trees, decontamination, licences, main_text, near_duplicates, nearest, packing,
-                          repeats, sharding, toxicity)
+                          repeats, sharding, stages, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, row int"
 ODD = [(900, None, None, None, "x", 1), (901, "", "en", "a", None, None), (902, " \n\t ", "en", None, "x", 1),
@@ -61,6 +61,16 @@ def test_packing(docs, rows, nothing):
     assert packing.pack_documents(nothing, folder).count() == 0
 
 
+def test_pipeline_ends_in_token_ids(spark, monkeypatch):
+    monkeypatch.setattr(packing, "FRAME_BYTES", 8192)
+    made = [(i, f"text {i} " * 40 * i) for i in range(60)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").coalesce(1)
+    got = stages.pack(spark, docs, "").toPandas().sort_values(["doc_id", "piece"])
+    bpe = packing.encoder(os.environ["TOKENIZER_DIR"])
+    texts = got.groupby("doc_id").ids.agg(lambda pieces: bpe.decode([int(i) for p in pieces for i in p][:-1]))
+    assert texts.to_dict() == dict(made)
+
+
 def test_packing_plan_fills_sequences():
     plan, sequences = packing.packing_plan({600: 10, 424: 10, 300: 4, 724: 4}, 1024)
     assert sequences == 14 and len(plan) == 4
