@@ -2,17 +2,19 @@
 
 One pass hashes the shingles of every text into bins; the least hash of each bin
 is its signature, and empty bins borrow from others chosen by hash (optimal
-densification).  Bands of the signature are bucket keys.  Texts with equal
-shingle sets are one class and enter the buckets once.  In each bucket, the
-member that shares most buckets with others is the centre of a star, and only
-its edges become candidates, so their number grows with the documents and not
-with the square of a group.  Every candidate is confirmed on the full shingle
-sets, and links are joined to components.
+densification).  Bands of the signature are bucket keys, as many and as long as
+the threshold needs.  Texts with equal shingle sets are one class and enter the
+buckets once.  In each bucket, the member that shares most buckets with others is
+the centre of a star, whose edges are tested first; they join most groups with few
+tests.  Then all pairs of a bucket that are still in different groups are tested,
+since two texts can be alike where neither is like the centre.  Every test is made
+on the full shingle sets, and links are joined to components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -23,11 +25,25 @@ from reelkeep.llm.common import stored
 from reelkeep.llm.graph import connected_components
 from reelkeep.llm.shingles import mix, shingle_sets
 
-BANDS, ROWS = 32, 8
+# Share of the pairs at the threshold that may meet in no bucket.
+MISSED = 4e-5
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def signature(hashes: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
+def bands_for(percent: int) -> tuple[int, int]:
+    """Bands, and rows of each, that miss at most ``MISSED`` of the pairs at the threshold.
+
+    Longer bands bring fewer unlike texts together, but more of them are needed;
+    the longest of at most 8 rows are taken that need no more than 36 bands."""
+    share = min(max(percent, 1), 99) / 100
+    for rows in range(8, 0, -1):
+        bands = ceil(log(MISSED) / log1p(-share ** rows))
+        if bands <= 36:
+            break
+    return bands, rows
+
+
+def signature(hashes: np.ndarray, bins: int) -> np.ndarray:
     """One-permutation MinHash with optimal densification of a non-empty set."""
     hashes = mix(hashes ^ np.uint64(0x5851F42D4C957F2D))
     least = np.full(bins, EMPTY)
@@ -42,19 +58,23 @@ def signature(hashes: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
     return out
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
+def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """A bucket key per band; keys of different bands differ."""
-    keys = np.zeros(BANDS, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-    for column in signatures.reshape(BANDS, ROWS).T:
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in signatures.reshape(bands, -1).T:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
 
-def candidate_edges(members: DataFrame) -> DataFrame:
-    """Star edges (``a`` member, ``b`` centre) of the buckets of (``id``, ``keys``)."""
-    places = members.select("id", F.explode("keys").alias("key"))
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """Places (``key``, ``id``, ``n``, ``size``) of (``id``, ``n``, ``keys``) in buckets of two or more."""
+    places = members.select("id", "n", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    places = stored(places.join(shared, "key"), "buckets")
+    return stored(places.join(shared, "key"), "buckets")
+
+
+def star_edges(places: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each bucket's centre and its other members."""
     central = places.groupBy("id").agg(F.sum("size").alias("weight"))
     centres = (places.join(central, "id").groupBy("key")
                .agg(F.max_by("id", F.struct("weight", (-F.col("id")).alias("first"))).alias("centre")))
@@ -62,6 +82,19 @@ def candidate_edges(members: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+def open_pairs(places: DataFrame, components: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
+    """Untested pairs (``a`` < ``b``) of a bucket whose members are in different components.
+    Sets whose sizes alone keep them under the threshold are no pair."""
+    grouped = places.join(components, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    grouped = stored(grouped.join(mixed, "key", "left_semi"), "mixed-buckets")
+    left, right = (grouped.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("group").alias(f"group_{x}"))
+                   for x in "ab")
+    return (left.join(right, "key").where("a < b and group_a != group_b")
+            .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b"))
+            .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """Groups of documents whose shingle sets overlap by ``percent`` or more of their union.
@@ -73,13 +106,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     Rows that repeat an id are one document each; equal texts among them link.
     Rows with a null id are returned unlinked and kept.  Other columns are ignored."""
     id_type = docs.schema[id_column].dataType.simpleString()
+    bands, rows_each = bands_for(percent)
+
+    def keys_of(found: np.ndarray) -> np.ndarray:
+        return band_keys(signature(found, bands * rows_each), bands)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, found in zip(batch["id"], shingle_sets(batch["text"], words)):
                 digest = (int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))) if len(found) else (0, 0)
-                rows.append((doc_id, len(found), *digest, band_keys(signature(found)) if len(found) else None))
+                rows.append((doc_id, len(found), *digest, keys_of(found) if len(found) else None))
             yield pd.DataFrame(rows, columns=["id", "n", "d1", "d2", "keys"])
 
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -87,20 +124,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     linked = sketches.where("n > 0 and id is not null")
     classes = stored(linked.groupBy("n", "d1", "d2").agg(F.min(F.struct("id", "keys")).alias("first"))
                      .select("n", "d1", "d2", "first.id", "first.keys"), "classes")
-    edges = stored(candidate_edges(classes.select("id", "keys")), "candidates")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "found": [s.view(np.int64) for s in shingle_sets(batch["text"], words)]})
 
-    needed = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(named.join(needed, "id", "left_semi").mapInPandas(full_sets, f"id {id_type}, found array<long>"), "sets")
-    both = F.size(F.array_intersect("left", "right"))
-    links = (edges.join(sets.select(F.col("id").alias("a"), F.col("found").alias("left")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("found").alias("right")), "b")
-             .select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("total"))
-             .where(F.col("both") * 100 >= percent * (F.col("total") - F.col("both"))))
-    components = connected_components(links)
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs that reach the threshold."""
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = stored(named.join(needed, "id", "left_semi").mapInPandas(full_sets, f"id {id_type}, found array<long>"), "sets")
+        both = F.size(F.array_intersect("left", "right"))
+        return (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("left")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("found").alias("right")), "b")
+                .select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("total"))
+                .where(F.col("both") * 100 >= percent * (F.col("total") - F.col("both"))).select("a", "b"))
+
+    places = shared_buckets(classes.select("id", "n", "keys"))
+    stars = stored(star_edges(places), "candidates")
+    components = connected_components(alike(stars))
+    others = stored(alike(stored(open_pairs(places, components, stars, percent), "open-pairs")), "other-links")
+    if not others.isEmpty():
+        components = connected_components(others.union(components.select("id", "component")))
     named_classes = (classes.drop("keys").join(components, "id", "left")
                      .select("n", "d1", "d2", F.coalesce("component", "id").alias("component")))
     own = F.when(F.col("n") > 0, F.col("component"))

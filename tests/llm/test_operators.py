@@ -107,6 +107,38 @@ def test_near_duplicates(docs, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_duplicates_over_one_template(spark):
+    """Pairs are alike, but too unlike the rest of their family, so that no centre links them."""
+    rng = random.Random(8)
+    made = []
+    for pair in range(150):
+        places = rng.sample(range(0, 400, 4), 13)
+        for side in range(2):
+            text = [f"t{i}" for i in range(400)]
+            for at in places[:3]:
+                text[at] = f"p{pair}x{at}"
+            for at in places[3 + 5 * side:8 + 5 * side]:
+                text[at] = f"s{side}p{pair}x{at}"
+            made.append((2 * pair + side, " ".join(text)))
+    sets = {i: {tuple(t.split()[j:j + 3]) for j in range(398)} for i, t in made}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert len(set(group.values())) == 150
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), words=3, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == group
+
+
+def test_bands_follow_the_threshold():
+    assert near_duplicates.bands_for(85) == (32, 8)
+    for percent in range(20, 100):
+        bands, rows = near_duplicates.bands_for(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= near_duplicates.MISSED
+
+
 def test_repeats(docs, rows, nothing):
     seen, expected = set(), {}
     for doc_id, text in sorted({(r[0], r[1] or "") for r in rows if r[0] is not None}):
