@@ -8,7 +8,9 @@ document of its own and as a notice inside one.
 
 from __future__ import annotations
 
+import re
 from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,25 @@ SAME_WORDS = [
     (r"\b(non|sub) (?=commercial|licens)", "$1"),
     (r"\b(acknowledg)e(ments?)\b", "$1$2"),
     (r"\b(organi|authori|recogni)s(?=e|ation|ing)", "$1z"),
+    (r"\bcopyright (?:own|hold)ers?\b", "copyright holder"),
+    (r"\bneither the name of .{1,200}? nor the names of its contributors\b", "neither name"),
 ]
 
+# Lines that say whose work it is.  Wrapped sentences of a licence can begin with "copyright", too.
+OWNER_LINES = (r"(?m)^(?:\W*+copyright\b(?!\W+(?:notices?|holders?|owners?|laws?|licen[cs]es?|statements?|interests?|treaty|"
+               r"disclaimer|permission|and|as|by|in|is|of|on|or|to|the (?:software|program|library))\b)"
+               r"|[^\w(©\n]*+(?:\(c\)|©)(?=.*\d{4})|\W*+all rights reserved\W*$).*$")
+
+# Whole licences and standard file headers, in files named by SPDX identifier.
+TEXTS = Path(__file__).with_name("licence_texts")
+# Titles that may stand above a licence whose own text has none.
+TITLES = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD License", "New BSD License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+}
+
 # Short notices and licences, with their SPDX identifiers.
 LICENCES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -39,13 +58,26 @@ LICENCES = {
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in notices as (licence, text) rows."""
-    return spark.createDataFrame([(k, t) for k, texts in LICENCES.items() for t in texts], "licence string, text string")
+    """The built-in licences, file headers and notices as (licence, text) rows.
+
+    The first paragraph of a header names its licence, so it is a notice too."""
+    known = [(k, t) for k, texts in LICENCES.items() for t in texts]
+    for path in sorted(TEXTS.glob("texts/*.txt")):
+        text = path.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        # Often without the advice after the terms, or with bullets for the numbers of a short list.
+        forms = dict.fromkeys([text, terms + end, *([re.sub(r"(?m)^\d\. ", "", text)] if path.stem in TITLES else [])])
+        titles = ["", *(f"{t}\n\n" for t in TITLES.get(path.stem, []))]
+        known += [(path.stem, title + form) for title in titles for form in forms]
+    for path in sorted(TEXTS.glob("headers/*.txt")):
+        text = path.read_text("utf-8")
+        known += [(path.stem, t) for t in dict.fromkeys([text, text.split("\n\n")[0]])]
+    return spark.createDataFrame(known, "licence string, text string")
 
 
 def digest(text: Column) -> Column:
     """Digest of the words without case, copyright lines, punctuation and spelling variants."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*+(?:copyright|\(c\)|©).*$", " ")
+    text = F.regexp_replace(F.lower(text), OWNER_LINES, " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for variants, usual in SAME_WORDS:
         text = F.regexp_replace(text, variants, usual)

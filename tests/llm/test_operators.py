@@ -215,6 +215,24 @@ def test_licences(spark, docs):
     assert licences.find_licences(docs, licences.known_licences(spark)).count() == 0
 
 
+def test_whole_licences(spark):
+    """Licence documents as they are found in projects; the owners are made up."""
+    read = lambda name: (licences.TEXTS / name).read_text("utf-8")
+    header = read("headers/Apache-2.0.txt")
+    made = [("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n" + read("texts/MIT.txt")),
+            ("MIT", "(c) 2021 B. Person\n" + " ".join(read("texts/MIT.txt").split()).replace(" copyright", "\ncopyright")),
+            ("BSD-3-Clause", "Copyright 2019, C. Person\nAll rights reserved.\n\n" + read("texts/BSD-3-Clause.txt")
+             .replace("name of the copyright holder", "name of C. Person")),
+            ("Apache-2.0", read("texts/Apache-2.0.txt").split("APPENDIX:")[0]),
+            ("Apache-2.0", read("texts/Apache-2.0.txt")), ("GPL-3.0-only", read("texts/GPL-3.0-only.txt"))]
+    inside = [("Apache-2.0", "# Copyright 2020 D. Person\n#\n" + "".join(f"# {x}\n" for x in header.splitlines()) + "\nimport os\n"),
+              ("Apache-2.0", header + "\nimport os\n")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(made + inside)], "doc_id long, text string")
+    got = licences.find_licences(docs, licences.known_licences(spark)).collect()
+    assert {(r["doc_id"], r["licence"]) for r in got if r["whole"]} == {(i, k) for i, (k, _) in enumerate(made)}
+    assert {(r["doc_id"], r["licence"]) for r in got} >= {(len(made) + i, k) for i, (k, _) in enumerate(inside)}
+
+
 def test_main_text(spark):
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a>Home</a></nav>'
             '<div class="ad">Buy</div><article><h1>A &amp; B</h1><p>One<b> two\n three<p>Four</article><footer>F</footer>')
