@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm import context_trees, decontamination, licences, main_text, near_duplicates, nearest, packing, repeats, sharding, toxicity
+from reelkeep.llm import (
+    binary_lengths, context_trees, decontamination, licences, main_text, near_duplicates, nearest, packing,
+    periodic_runs, ranked_search, repeats, sharding, toxicity,
+)
 from reelkeep.session import table_path
 
 
@@ -73,8 +76,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("held_out", held_out))
 
 
-
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings that stand earlier in the corpus."""
     return repeats.cut_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the longest one (ties: the
+    first, then the shortest period) and digests of all runs and of what is left."""
+    found = periodic_runs.find_periodic_runs(docs)
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(a.length != b.length, b.length - a.length)
+                                        .when(a.start != b.start, a.start - b.start)
+                                        .otherwise(a.period - b.period).cast("int")), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"),
+                                                               r.period.cast("string")), F.lit("\n")))
+    return found.withColumn("longest", F.when(F.size("runs") > 0, longest)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def binary_length_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as sequences of power-of-two lengths up to 2,048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return binary_lengths.binary_sequences(_table(spark, folder, "documents"), vocabulary)
