@@ -23,17 +23,19 @@ PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-
 WORD_END = "\x00"  # simple words do not hold it
 
 
-class WordIds:
-    """The encoder of one vocabulary file of the ``tokenizers`` library.
+class WordIds(dict):
+    """The encoder of one vocabulary file of the ``tokenizers`` library, and its
+    memory: token ids by word, for up to ``keep`` words of usual length.
 
     Simple words go through the faster ``tiktoken`` with the same vocabulary,
     where a character that they do not hold marks the end of a word.  All other
     words go through ``tokenizers``."""
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 800_000):
         import tiktoken
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.full = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
@@ -42,26 +44,26 @@ class WordIds:
             stem = token.removesuffix("</w>")
             ranks[bytes(map(BYTE_OF.__getitem__, stem)) + WORD_END.encode() * (stem != token)] = rank
         self.simple = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
-        self.keep, self.known = keep, {}
+        self.keep = keep
 
-    def _word(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         if SIMPLE.fullmatch(text) and "<|" not in text:
             ids = self.simple.encode_ordinary(WORD_END.join(PARTS.findall(text.lower())) + WORD_END)
         else:
             ids = self.full.encode(text, add_special_tokens=False).ids
-        return array.array("I", ids).tobytes()
+        packed = array.array("I", ids).tobytes()
+        if len(word) <= 64:
+            self[word] = packed
+        return packed
 
     def encode(self, text: bytes) -> bytes:
         """Little-endian 32-bit ids of a UTF-8 text, side by side."""
-        known, out = self.known, []
+        out = []
         for part in slices(text):
-            words = part.split()
-            if len(known) > self.keep:
-                known.clear()
-            for word in set(words).difference(known):
-                known[word] = self._word(word)
-            out.append(b"".join(map(known.__getitem__, words)))
+            if len(self) > self.keep:
+                self.clear()
+            out.append(b"".join(map(self.__getitem__, part.split())))
         return b"".join(out)
 
 
