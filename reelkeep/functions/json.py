@@ -8,7 +8,9 @@ all as built-in expressions (no Python per row).  Text that is not valid JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -27,6 +29,59 @@ def parse(c: Column | str) -> Column:
     return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+# A JSON number outside strings, with all that stands before it since the last one.
+NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+@dataclass(frozen=True)
+class Value:
+    """A JSON value read twice: ``typed`` knows its type, and in ``written`` every
+    number is a string, so that ``1.50`` or ``2e3`` keep their text."""
+    typed: Column
+    written: Column
+
+    def get(self, name: str) -> "Value":
+        return Value(field(self.typed, f"$.{name}"), field(self.written, f"$.{name}"))
+
+    def items(self, name: str) -> Column:
+        """The array at ``name``, as an array of structs to be read with ``Value.of``."""
+        both = [F.try_variant_get(v, f"$.{name}", "array<variant>") for v in (self.typed, self.written)]
+        return F.transform(F.arrays_zip(*both), lambda pair: F.struct(pair["0"].alias("typed"), pair["1"].alias("written")))
+
+    def packed(self) -> Column:
+        return F.struct(self.typed.alias("typed"), self.written.alias("written"))
+
+    @staticmethod
+    def of(packed: Column) -> "Value":
+        return Value(packed["typed"], packed["written"])
+
+    @property
+    def text(self) -> Column:
+        """Strings unquoted, numbers as written, other values as JSON; null for absent or JSON null."""
+        return F.when(is_number(self.typed), text(self.written)).otherwise(text(self.typed))
+
+    @property
+    def is_integer(self) -> Column:
+        """A JSON number written without fraction or exponent."""
+        return is_number(self.typed) & F.coalesce(text(self.written).rlike(r"^-?[0-9]+\z"), F.lit(False))
+
+
+def with_documents(df: DataFrame, column: str, name: str = "_json") -> DataFrame:
+    """Add the JSON document in a text column as a packed ``Value``; both its
+    parts are null when the text is not one valid JSON document.
+
+    The parser stops after the first complete value.  So the text is parsed inside
+    an array and inside an object, and what follows it there must be found too:
+    text after the document breaks one of the two.  Each parse happens once, in a
+    projection of its own, however many fields are read later."""
+    named = F.concat(F.lit('{"v":'), column, F.lit(',"e":0}'))
+    parsed = df.select("*", F.try_parse_json(F.concat(F.lit("["), column, F.lit(",0]"))).alias("_listed"),
+                       F.try_parse_json(F.regexp_replace(named, NUMBER, '$1"$2"')).alias("_named"))
+    whole = (F.try_variant_get("_listed", "$[1]", "int") == 0) & (F.try_variant_get("_named", "$.e", "string") == "0")
+    return parsed.select(*df.columns, Value(F.when(whole, field(F.col("_listed"), "$[0]")),
+                                            F.when(whole, field(F.col("_named"), "$.v"))).packed().alias(name))
+
+
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` ($-rooted); null when absent."""
     return F.try_variant_get(v, path, "variant")
@@ -47,12 +102,6 @@ def is_string(v: Column) -> Column:
     return F.coalesce(json_type(v) == F.lit("STRING"), F.lit(False))
 
 
-def is_integer(v: Column) -> Column:
-    """A JSON number written without fraction or exponent."""
-    t = json_type(v)
-    return F.coalesce(t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
-
-
 def is_number(v: Column) -> Column:
     t = json_type(v)
     return F.coalesce(t.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL"), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelkeep.functions import json as J
 from reelkeep.functions.sizes import size_bytes
 from reelkeep.functions.text import utc_format
-from reelkeep.operators.sequence import look_back
+from reelkeep.operators.sequence import last_before, look_back
 
 BACKUP_TYPES = ("full", "diff", "incr")
 DEFAULT_CAP = 500
@@ -56,35 +56,34 @@ def _getter(v: Column):
     return get
 
 
-def _optional(v: Column, check) -> Column:
-    return J.is_absent_or_null(v) | check(v)
-
-
 def parse_posts(posts: DataFrame) -> DataFrame:
     """Every post with its decoded entry fields and ``accepted`` / ``reasons``."""
-    v = J.parse("body")
-    get = _getter(v)
-    when_v = get("when")
-    when_text = F.when(J.is_string(when_v), J.text(when_v))
-    when = F.when(when_v.isNull(), F.col("received_at")).otherwise(iso_instant(when_text))
-    checks = [("body", J.is_object(v))]
-    checks += [(n, J.is_string(get(n))) for n in ("node", "stanza", "dbname", "type")]
-    checks += [("when", when_v.isNull() | when.isNotNull())]
-    checks += [(n, _optional(get(n), J.is_string)) for n in ("label", "wal_start", "wal_stop", "notes")]
-    checks += [(n, _optional(get(n), J.is_integer)) for n in ("repo_size_bytes", "db_backup_bytes")]
-    checks += [("duration_sec", _optional(get("duration_sec"), J.is_number))]
+    read = J.with_documents(posts.select("post_id", "received_at", "body"), "body")
+    v = J.Value.of(F.col("_json"))
+    when_v = v.get("when")
+    when = F.when(when_v.typed.isNull(), F.col("received_at")).otherwise(
+        iso_instant(F.when(J.is_string(when_v.typed), when_v.text)))
+
+    def optional(name: str, ok: Column) -> tuple[str, Column]:
+        return name, J.is_absent_or_null(v.get(name).typed) | ok
+
+    checks = [("body", J.is_object(v.typed))]
+    checks += [(n, J.is_string(v.get(n).typed)) for n in ("node", "stanza", "dbname", "type")]
+    checks += [("when", when_v.typed.isNull() | when.isNotNull())]
+    checks += [optional(n, J.is_string(v.get(n).typed)) for n in ("label", "wal_start", "wal_stop", "notes")]
+    checks += [optional(n, v.get(n).is_integer) for n in ("repo_size_bytes", "db_backup_bytes")]
+    checks += [optional("duration_sec", J.is_number(v.get("duration_sec").typed))]
     reasons = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(n)) for n, ok in checks]))
-    label = J.text(get("label"))
-    return posts.select(
+    label = v.get("label").text
+    return read.select(
         F.col("post_id").alias("seq"),
-        entry_id(when, label, J.text(get("type"))).alias("id"),
+        entry_id(when, label, v.get("type").text).alias("id"),
         when.alias("when"),
-        *[J.text(get(n)).alias(n) for n in ("node", "stanza", "dbname", "type")],
+        *[v.get(n).text.alias(n) for n in ("node", "stanza", "dbname", "type")],
         label.alias("label"),
-        J.as_type(get("repo_size_bytes"), "bigint").alias("repo_size_bytes"),
-        J.as_type(get("db_backup_bytes"), "bigint").alias("db_backup_bytes"),
-        J.as_type(get("duration_sec"), "double").alias("duration_sec"),
-        *[J.text(get(n)).alias(n) for n in ("wal_start", "wal_stop", "notes")],
+        *[J.as_type(v.get(n).typed, "bigint").alias(n) for n in ("repo_size_bytes", "db_backup_bytes")],
+        J.as_type(v.get("duration_sec").typed, "double").alias("duration_sec"),
+        *[v.get(n).text.alias(n) for n in ("wal_start", "wal_stop", "notes")],
         (F.size(reasons) == 0).alias("accepted"),
         reasons.cast("array<string>").alias("reasons"))
 
@@ -251,3 +250,36 @@ def backup_chain(entries: DataFrame, partitions: int | None = None) -> DataFrame
             .when(F.col("type") == "incr", F.col("_previous")))
     out = scanned.select("seq", "stanza", "type", "when", base.alias("base_seq"))
     return out.withColumn("chain_ok", (F.col("type") == "full") | F.col("base_seq").isNotNull())
+
+
+def expire_backups(entries: DataFrame, retain_full: int = 2, retain_diff: int = 3,
+                   partitions: int | None = None) -> DataFrame:
+    """Which recorded backups stay restorable under the retention settings.
+
+    Per stanza, in order of when and seq: a full is kept if it is among the
+    ``retain_full`` newest fulls.  A diff is kept if the full it restores from is,
+    and it is among the ``retain_diff`` newest entries of type full or diff.  An
+    incr is kept if the entry just before it is, so all incrs after a full or a
+    diff share its fate.  What a kept entry restores from is kept too.
+
+    Each limit becomes the place of the oldest entry within it, so no stanza is
+    ranked as a whole; the chains are followed by a range-partitioned scan (see
+    ``reelkeep.operators.sequence``)."""
+    counted = entries.where(F.col("type").isin(*BACKUP_TYPES)).select(
+        "seq", "stanza", "type", "when", F.struct("when", "seq").alias("place"))
+
+    def oldest_kept(types: list[str], limit: int, name: str) -> DataFrame:
+        # At most ``limit`` rows of a stanza leave a task.
+        newest = Window.partitionBy("stanza").orderBy(F.desc("place"))
+        kept = counted.where(F.col("type").isin(types)).withColumn("n", F.row_number().over(newest)).where(F.col("n") <= limit)
+        return kept.groupBy("stanza").agg(F.min("place").alias(name))
+
+    is_full, is_base = F.col("type") == "full", F.col("type").isin("full", "diff")
+    scanned = last_before(counted.withColumn("entry", F.struct("place", "type")), "stanza", ["when", "seq"], "entry",
+                          {"last_full": is_full, "last_base": is_base}, partitions)
+    limits = (scanned.join(oldest_kept(["full"], retain_full, "full_from"), "stanza", "left")
+              .join(oldest_kept(["full", "diff"], retain_diff, "diff_from"), "stanza", "left"))
+    base = F.when(is_base, F.col("entry")).otherwise(F.col("last_base"))
+    full = F.when(base["type"] == "full", base).otherwise(F.col("last_full"))
+    keep = (full["place"] >= F.col("full_from")) & ((base["type"] == "full") | (base["place"] >= F.col("diff_from")))
+    return limits.select("seq", "stanza", "type", "when", F.coalesce(keep, F.lit(False)).alias("keep"))

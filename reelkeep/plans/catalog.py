@@ -15,6 +15,7 @@ candidates and a load report.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -30,6 +31,7 @@ from reelkeep.operators.constraints import (
     ELIGIBLE, INVALID, ORPHANED, bad_id, judge, quarantine_rows, too_long, violations,
 )
 from reelkeep.operators.keys import insert_ignore_rows
+from reelkeep.session import child_names
 from reelkeep.sources.tables import append_table, declared_schema, read_table, read_table_or_empty, table_exists
 from reelkeep.specs import LOAD_ORDER, TABLES, TableSpec, ancestors
 
@@ -330,7 +332,9 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
         for name in list(wanted):
             wanted.update(ancestors(name))
     order = [t for t in LOAD_ORDER if t in wanted]
-    run = LoadRun(spark, warehouse.rstrip("/"), uuid.uuid4().hex[:12], order)
+    # Run ids sort by the time at which the runs began.
+    run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    run = LoadRun(spark, warehouse.rstrip("/"), run_id, order)
     before = _row_counts(spark, warehouse, order)
 
     def load_one(name: str) -> None:
@@ -445,3 +449,39 @@ def orphan_report(run: LoadRun) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# The quarantines of all runs as one history.
+# ---------------------------------------------------------------------------
+
+QUARANTINE_SCHEMA = "table_name string, line_no bigint, item_no int, column_name string, rule string"
+
+
+def finished_runs(spark: SparkSession, warehouse: str) -> list[str]:
+    """Ids of the runs that wrote their quarantine and report, in the order they began."""
+    runs = f"{warehouse.rstrip('/')}/_runs"
+    return [run for run in child_names(spark, runs) if "_SUCCESS" in child_names(spark, f"{runs}/{run}/report")]
+
+
+def quarantine_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Candidates rejected in every finished run (``run_no`` from 1), for each
+    table, column and rule that any run saw broken; 0 where a run did not.
+
+    Counts per run and rule are taken first.  Zeros are then filled in from a map
+    of runs to counts, one per rule, so runs and rules are never multiplied out
+    by a join."""
+    runs = finished_runs(spark, warehouse)
+    schema = "run_no int, table_name string, column_name string, rule string, rejects bigint"
+    if not runs:
+        return spark.createDataFrame([], schema)
+    root = f"{warehouse.rstrip('/')}/_runs"
+    rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(*[f"{root}/{run}/quarantine" for run in runs])
+    run_id = F.regexp_extract(F.col("_metadata.file_path"), r"/_runs/([^/]+)/quarantine/", 1)
+    counts = rows.groupBy(run_id.alias("run"), "table_name", "column_name", "rule").agg(
+        F.count(F.lit(1)).alias("rejects"))
+    by_rule = counts.groupBy("table_name", "column_name", "rule").agg(
+        F.map_from_entries(F.collect_list(F.struct("run", "rejects"))).alias("by_run"))
+    each = by_rule.select("*", F.posexplode(F.array(*map(F.lit, runs))).alias("at", "run"))
+    return each.select((F.col("at") + 1).cast("int").alias("run_no"), "table_name", "column_name", "rule",
+                       F.coalesce(F.try_element_at("by_run", F.col("run")), F.lit(0)).alias("rejects"))

@@ -4,14 +4,17 @@ session's shared scratch folder, and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelkeep.operators.constraints import reference_hits
-from reelkeep.plans import catalog, columns
-from reelkeep.sources.feeds import Feeds
+from reelkeep.plans import catalog, columns, publish, strict
+from reelkeep.sources.feeds import Feeds, feeds_from_files
 from reelkeep.sources.tables import read_table, widen_columns
 from reelkeep.session import new_folder
 from reelkeep.specs import TABLES, ForeignKey, ancestors
@@ -102,6 +105,69 @@ def table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
                         for n in ("title_basics", "ratings", "basics_genres")])
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, its rows and the characters in all its text columns."""
+    def total(name: str) -> DataFrame:
+        texts = [F.coalesce(F.length(f.name), F.lit(0)) for f in TABLES[name].schema if f.dataType == StringType()]
+        return tables[name].agg(F.count(F.lit(1)).alias("rows"),
+                                F.coalesce(F.sum(reduce(Column.__add__, texts).cast("bigint")), F.lit(0)).alias("text_length"))
+    return reduce(DataFrame.unionByName, [total(name).select(F.lit(name).alias("table_name"), "*") for name in tables])
+
+
+def load_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seven original text files of a folder into the thirteen tables;
+    rows and characters stored per table."""
+    run = catalog.load_catalog(spark, feeds_from_files(spark, folder), new_folder(spark, "catalog"))
+    return control_totals({name: run.table(name) for name in run.tables})
+
+
+def strict_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load every table strictly into an empty one, with the parents of a usual
+    load: whether it was stored, and the first line that failed it."""
+    feeds, target = Feeds(spark, sf_dir), new_folder(spark, "strict")
+    run = catalog.load_catalog(spark, feeds, new_folder(spark, "catalog"))
+
+    def outcome(name: str) -> tuple:
+        parents = {fk.parent: run.table(fk.parent) for fk in TABLES[name].foreign_keys}
+        try:
+            strict.strict_load(spark, name, feeds, parents, target)
+        except strict.RuleBroken as broken:
+            return name, "failed", 0, broken.line_no, broken.item_no
+        return name, "loaded", read_table(spark, target, name).count(), None, None
+
+    # Each table has its parents already, so all can load at once.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        outcomes = list(pool.map(outcome, run.tables))
+    return spark.createDataFrame(outcomes, "table_name string, status string, rows bigint, line_no bigint, item_no int")
+
+
+def _loaded(spark: SparkSession, sf_dir: str, *names: str) -> dict[str, DataFrame]:
+    run = _load(spark, sf_dir, names)
+    return {name: run.table(name) for name in run.tables}
+
+
+def filmographies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every title a person worked on, with roles, year and rating."""
+    return publish.filmographies(_loaded(spark, sf_dir, "principals", "crew_directors", "crew_writers", "ratings",
+                                         "name_known_for"))
+
+
+def series_guide(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every series by season, with its rating and best episode."""
+    return publish.series_guide(_loaded(spark, sf_dir, "episodes", "ratings"))
+
+
+def title_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One complete record per title."""
+    return publish.title_pages(_loaded(spark, sf_dir, "basics_genres", "akas", "crew_directors", "crew_writers",
+                                       "episodes", "principals", "ratings"))
+
+
+def collaboration_distance(spark: SparkSession, sf_dir: str, start: str = "nm0000042") -> DataFrame:
+    """How many shared titles separate every credited person from ``start``."""
+    return publish.collaboration_distance(_loaded(spark, sf_dir, "principals")["principals"], start)
+
+
 def widen_title_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the title and alternative-title tables, then drop the length limit
     of their six bounded text columns."""

@@ -61,3 +61,8 @@ def backup_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backup_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
     return L.backup_chain(L.log_append(_read(spark, sf_dir, "backup_posts")))
+
+
+def expire_backups(spark: SparkSession, sf_dir: str, retain_full: int = 2, retain_diff: int = 3) -> DataFrame:
+    """Which recorded backups the retention settings keep."""
+    return L.expire_backups(L.log_append(_read(spark, sf_dir, "backup_posts")), retain_full, retain_diff)

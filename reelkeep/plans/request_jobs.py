@@ -3,8 +3,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkeep.plans import people as P
 from reelkeep.plans import requests as R
 from reelkeep.plans.catalog_jobs import load_name_basics
 from reelkeep.session import new_folder, table_path
@@ -58,3 +61,28 @@ def insert_ignore(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted items as upserts into the latest snapshot."""
     return R.upsert_all(_stored_people(spark, sf_dir), _requests(spark, sf_dir))
+
+
+def restore_to_time(spark: SparkSession, sf_dir: str,
+                    target: datetime = datetime(2026, 11, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """Recover the person table as it stood at ``target`` into a new folder."""
+    snapshots = spark.read.parquet(table_path(sf_dir, "people_snapshots"))
+    out = new_folder(spark, "recovered-people")
+    P.people_at(snapshots, _requests(spark, sf_dir), target).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def person_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every person, from the feed and all accepted writes."""
+    return P.person_history(load_name_basics(spark, sf_dir), _requests(spark, sf_dir))
+
+
+def merge_delivery(old: DataFrame, requests: DataFrame, new: DataFrame) -> DataFrame:
+    """Apply write requests to the old person table, merge the result with the new
+    delivery and write the merged table."""
+    out = new_folder(old.sparkSession, "merged-people")
+    edited = R.apply_accepted(old, requests)
+    edited.write.parquet(f"{out}/edited")
+    stored = old.sparkSession.read.schema(edited.schema).parquet(f"{out}/edited")
+    P.merge_delivery(old, stored, new).write.parquet(f"{out}/merged")
+    return old.sparkSession.read.parquet(f"{out}/merged")

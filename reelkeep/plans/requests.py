@@ -17,6 +17,8 @@ deciding a whole batch needs no shuffle.  Step 4 is one ranking per key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,68 +37,67 @@ FALSE_WORDS = ("0", "false", "f", "no", "n", "off")
 PERSON_FIELDS = ("nconst", "primaryName", "birthYear", "deathYear")
 
 
-def _get(item: Column, name: str) -> Column:
-    return J.field(item, f"$.{name}")
+def _year(v: J.Value) -> Column:
+    """The year in a JSON integer or a string of ASCII digits, if within 0..9999."""
+    digits = v.is_integer | (J.is_string(v.typed) & v.text.rlike(r"^[0-9]+\z"))
+    year = F.when(digits, v.text.try_cast("decimal(38,0)"))
+    return F.when(year.between(0, 9999), year).cast("int")
 
 
-def _year_ok(v: Column) -> Column:
-    """Absent, null, a JSON integer or a string of ASCII digits, within 0..9999."""
-    as_int = F.when(J.is_integer(v), J.as_type(v, "decimal(38,0)")).when(
-        J.is_string(v) & J.text(v).rlike(r"^[0-9]+\z"), J.text(v).try_cast("decimal(38,0)"))
-    return J.is_absent_or_null(v) | F.coalesce(as_int.between(0, 9999), F.lit(False))
+def _year_ok(v: J.Value) -> Column:
+    return J.is_absent_or_null(v.typed) | _year(v).isNotNull()
 
 
-def _year_value(v: Column) -> Column:
-    ok_int = F.when(J.is_integer(v), J.as_type(v, "decimal(38,0)")).when(
-        J.is_string(v) & J.text(v).rlike(r"^[0-9]+\z"), J.text(v).try_cast("decimal(38,0)"))
-    return F.when(ok_int.between(0, 9999), ok_int).cast("int")
+def _text_ok(v: J.Value, low: int, high: int) -> Column:
+    n = F.length(strip(v.text))
+    return J.is_string(v.typed) & F.coalesce(n.between(low, high), F.lit(False))
 
 
-def _text_ok(v: Column, low: int, high: int) -> Column:
-    n = F.length(strip(J.text(v)))
-    return J.is_string(v) & F.coalesce(n.between(low, high), F.lit(False))
+def _checks(item: J.Value) -> list[tuple[str, Column]]:
+    """The person rules: nconst a string of 2-20 characters and primaryName one
+    of 1-512 after stripping; years optional integers in 0..9999."""
+    return [("nconst", _text_ok(item.get("nconst"), 2, 20)), ("primaryName", _text_ok(item.get("primaryName"), 1, 512)),
+            ("birthYear", _year_ok(item.get("birthYear"))), ("deathYear", _year_ok(item.get("deathYear")))]
 
 
 def item_valid(item: Column) -> Column:
-    """The person rules: nconst a string of 2-20 characters and primaryName one
-    of 1-512 after stripping; years optional integers in 0..9999."""
-    return (_text_ok(_get(item, "nconst"), 2, 20) & _text_ok(_get(item, "primaryName"), 1, 512)
-            & _year_ok(_get(item, "birthYear")) & _year_ok(_get(item, "deathYear")))
+    return reduce(Column.__and__, [ok for _, ok in _checks(J.Value.of(item))])
 
 
-def request_items(requests: DataFrame) -> DataFrame:
+def _mode(text: Column) -> Column:
+    """The write mode that a text names, ignoring case; null if it names none."""
+    return F.when(F.lower(text).isin(*TRUE_WORDS), F.lit(True)).when(F.lower(text).isin(*FALSE_WORDS), F.lit(False))
+
+
+def request_items(requests: DataFrame, *keep: str) -> DataFrame:
     """Per request: ``shape_ok``, the resolved mode ``upsert``, the ``items``
-    array (VARIANT objects) and ``accepted``.
+    array (packed JSON values), ``accepted`` and the columns to ``keep``.
 
     Unreadable requests (bad JSON, wrong shape, missing items, a non-object
-    item, an unknown mode or route) have ``shape_ok`` false and null mode."""
-    body = J.parse("body")
-    route = F.col("route")
-    mode_text = F.lower(F.col("upsert"))
-    single_mode = (F.when(F.col("upsert").isNull(), F.lit(True))
-                   .when(mode_text.isin(*TRUE_WORDS), F.lit(True))
-                   .when(mode_text.isin(*FALSE_WORDS), F.lit(False)))
-    items = F.try_variant_get(body, "$.items", "array<variant>")
-    batch_flag = J.field(body, "$.upsert")
-    batch_mode = F.when(batch_flag.isNull(), F.lit(True)).when(J.is_boolean(batch_flag),
-                                                               J.as_type(batch_flag, "boolean"))
-    single_ok = (route == SINGLE_ROUTE) & J.is_object(body) & single_mode.isNotNull()
-    batch_ok = ((route == BATCH_ROUTE) & J.is_object(body) & items.isNotNull()
-                & F.coalesce(F.forall(items, J.is_object), F.lit(False)) & batch_mode.isNotNull())
-    shape_ok = F.coalesce(single_ok | batch_ok, F.lit(False))
-    item_array = F.when(single_ok, F.array(body)).when(batch_ok, items)
-    mode = F.when(single_ok, single_mode).when(batch_ok, batch_mode)
-    out = requests.select(
-        "request_id", "route",
-        shape_ok.alias("shape_ok"),
-        mode.alias("upsert"),
-        item_array.alias("items"))
+    item, an unknown mode or route) have ``shape_ok`` false and null mode.  A
+    batch names its mode like the query text does, or by JSON true, false, 1 or 0."""
+    read = J.with_documents(requests.select("request_id", "route", "upsert", "body", *keep), "body")
+    body, route = J.Value.of(F.col("_json")), F.col("route")
+    flag = body.get("upsert")
+    scalar = J.is_string(flag.typed) | J.is_boolean(flag.typed) | flag.is_integer
+    read = read.select(
+        "request_id", "route", *keep, "_json", J.is_object(body.typed).alias("_object"), body.items("items").alias("_items"),
+        F.when(F.col("upsert").isNull(), F.lit(True)).otherwise(_mode(F.col("upsert"))).alias("_single"),
+        F.when(flag.typed.isNull(), F.lit(True)).when(scalar, _mode(flag.text)).alias("_batch"))
+    single_ok = (route == SINGLE_ROUTE) & F.col("_object") & F.col("_single").isNotNull()
+    all_objects = F.coalesce(F.forall("_items", lambda item: J.is_object(item["typed"])), F.lit(False))
+    batch_ok = (route == BATCH_ROUTE) & F.col("_object") & all_objects & F.col("_batch").isNotNull()
+    out = read.select(
+        "request_id", "route", *keep,
+        F.coalesce(single_ok | batch_ok, F.lit(False)).alias("shape_ok"),
+        F.when(single_ok, F.col("_single")).when(batch_ok, F.col("_batch")).alias("upsert"),
+        F.when(single_ok, F.array("_json")).when(batch_ok, F.col("_items")).alias("items"))
     all_valid = F.coalesce(F.forall("items", item_valid), F.lit(True))
     return out.withColumn("accepted", F.col("shape_ok") & all_valid)
 
 
-def _exploded(req: DataFrame) -> DataFrame:
-    return (req.select("request_id", "route", "upsert", "shape_ok", "accepted",
+def _exploded(req: DataFrame, *keep: str) -> DataFrame:
+    return (req.select("request_id", "route", *keep, "upsert", "shape_ok", "accepted",
                        F.posexplode_outer("items").alias("_pos", "item"))
             .withColumn("item_no", (F.col("_pos") + 1).cast("int")).drop("_pos"))
 
@@ -105,29 +106,23 @@ def scan_requests(requests: DataFrame) -> DataFrame:
     """One row per person item (item_no from 1) with its request's mode and
     the item's fields as text; an empty or unreadable request gives one row
     with item_no null."""
-    items = _exploded(request_items(requests))
-    return items.select(
+    item = J.Value.of(F.col("item"))
+    return _exploded(request_items(requests)).select(
         "request_id", "route", "item_no", "upsert", "shape_ok",
-        J.text(_get(F.col("item"), "nconst")).alias("nconst"),
-        J.text(_get(F.col("item"), "primaryName")).alias("primaryname"),
-        J.text(_get(F.col("item"), "birthYear")).alias("birthyear"),
-        J.text(_get(F.col("item"), "deathYear")).alias("deathyear"))
-
-
-def _checked_items(requests: DataFrame) -> DataFrame:
-    items = _exploded(request_items(requests)).where(F.col("item_no").isNotNull())
-    item = F.col("item")
-    nconst, name = _get(item, "nconst"), _get(item, "primaryName")
-    birth, death = _get(item, "birthYear"), _get(item, "deathYear")
-    checks = [("nconst", _text_ok(nconst, 2, 20)), ("primaryName", _text_ok(name, 1, 512)),
-              ("birthYear", _year_ok(birth)), ("deathYear", _year_ok(death))]
-    reasons = F.array_compact(F.array(*[F.when(~ok, F.lit(n)) for n, ok in checks]))
+        *[item.get(name).text.alias(name.lower()) for name in PERSON_FIELDS])
+
+
+def _checked_items(requests: DataFrame, *keep: str) -> DataFrame:
+    items = _exploded(request_items(requests, *keep), *keep).where(F.col("item_no").isNotNull())
+    item = J.Value.of(F.col("item"))
+    nconst, name = item.get("nconst"), item.get("primaryName")
+    reasons = F.array_compact(F.array(*[F.when(~ok, F.lit(n)) for n, ok in _checks(item)]))
     return items.select(
-        "request_id", "item_no", "upsert", "accepted",
-        F.when(J.is_string(nconst), strip(J.text(nconst))).alias("nconst"),
-        F.when(J.is_string(name), strip(J.text(name))).alias("primaryname"),
-        _year_value(birth).alias("birthyear"),
-        _year_value(death).alias("deathyear"),
+        "request_id", "item_no", *keep, "upsert", "accepted",
+        F.when(J.is_string(nconst.typed), strip(nconst.text)).alias("nconst"),
+        F.when(J.is_string(name.typed), strip(name.text)).alias("primaryname"),
+        _year(item.get("birthYear")).alias("birthyear"),
+        _year(item.get("deathYear")).alias("deathyear"),
         (F.size(reasons) == 0).alias("valid"),
         reasons.cast("array<string>").alias("reasons"))
 
@@ -148,19 +143,20 @@ def write_receipts(requests: DataFrame) -> DataFrame:
     accepted single write, the stripped id."""
     req = request_items(requests)
     accepted = F.col("accepted")
-    first_id = J.field(F.element_at("items", 1), "$.nconst")
+    first_id = J.Value.of(F.try_element_at("items", F.lit(1))).get("nconst")
     return req.select(
         "request_id",
         F.when(accepted, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         F.when(accepted, F.col("upsert")).alias("upsert"),
         F.when(accepted, F.size("items")).cast("int").alias("item_count"),
-        F.when(accepted & (F.col("route") == SINGLE_ROUTE), strip(J.text(first_id))).alias("nconst"))
+        F.when(accepted & (F.col("route") == SINGLE_ROUTE), strip(first_id.text)).alias("nconst"))
 
 
-def accepted_items(requests: DataFrame) -> DataFrame:
-    """The person rows of accepted requests, with their order and mode."""
-    return _checked_items(requests).where("accepted").select(
-        "request_id", "item_no", "upsert", "nconst", "primaryname",
+def accepted_items(requests: DataFrame, *keep: str) -> DataFrame:
+    """The person rows of accepted requests, with their order and mode, and the
+    request columns to ``keep``."""
+    return _checked_items(requests, *keep).where("accepted").select(
+        "request_id", "item_no", *keep, "upsert", "nconst", "primaryname",
         F.col("birthyear").cast("smallint").alias("birthyear"),
         F.col("deathyear").cast("smallint").alias("deathyear"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from reelkeep.session import path_exists
 from reelkeep.specs import TABLES, WIDENED_COLUMNS
 
 
@@ -34,20 +35,13 @@ def declared_schema(name: str, widened: bool = False) -> StructType:
     return StructType(fields)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
-    return _exists(spark, _current_version(spark, warehouse, name))
+    return path_exists(spark, _current_version(spark, warehouse, name))
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Create an empty table at ``path`` unless one exists.  True if created."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return False
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return True

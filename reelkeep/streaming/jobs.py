@@ -12,6 +12,7 @@ from reelkeep.sources.feeds import Feeds
 from reelkeep.streaming.feed_loads import start_feed_load, stream_table
 from reelkeep.streaming.log_stream import start_log_stream
 from reelkeep.streaming.person_writes import current_people, start_person_writes
+from reelkeep.streaming.traffic import current_traffic, start_traffic
 
 
 def _stream_feed(spark: SparkSession, sf_dir: str, name: str, parents: list[str]) -> DataFrame:
@@ -60,3 +61,11 @@ def stream_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     query = start_log_stream(spark, table_path(sf_dir, "backup_posts"), f"{root}/log", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/log")
+
+
+def stream_write_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream write requests into counts per day and route."""
+    root = new_folder(spark, "write-traffic")
+    query = start_traffic(spark, table_path(sf_dir, "write_requests"), f"{root}/counts", f"{root}/_checkpoint")
+    query.awaitTermination()
+    return current_traffic(spark, f"{root}/counts")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkeep.operators.keys import RANK, apply_moves, last_per_key, ranked_moves
 from reelkeep.plans import requests as R
-from reelkeep.session import FILES_PER_BATCH, stream_reader
+from reelkeep.session import FILES_PER_BATCH, path_exists, stream_reader
 from reelkeep.specs import PERSON_SCHEMA
 
 BATCH = "batch"
@@ -43,7 +43,7 @@ def start_person_writes(spark: SparkSession, source: str, root: str, checkpoint:
     """Start storing what the request files under ``source`` change; see ``current_people``."""
     schema = spark.read.parquet(source).schema
     empty_path = f"{root}/changes/{BATCH}=-1"
-    if not _exists(spark, empty_path):
+    if not path_exists(spark, empty_path):
         _moves(spark.createDataFrame([], schema)).write.parquet(empty_path)
     reader, folder = stream_reader(spark, source, schema, files_per_batch)
     stream = reader.parquet(folder)
@@ -51,9 +51,3 @@ def start_person_writes(spark: SparkSession, source: str, root: str, checkpoint:
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
