@@ -6,7 +6,7 @@ expressions only, so the work stays inside whole-stage code generation.
 * ``strip(c)``      - remove edge white space (the 29 characters below).
 * ``clean(c)``      - ``strip``, then the null marker or empty text becomes null.
 * ``int_value(c)``  - ``clean``, then an integer in any script's decimal digits.
-* ``dec_value(c)``  - ``clean``, then a plain decimal rounded to one place.
+* ``dec_value(c)``  - ``clean``, then a decimal rounded to one place.
 * ``flag(c)``       - true exactly when the cleaned text is ``1``.
 * ``list_items(c)`` - a comma list as an array of stripped, non-empty items.
 """
@@ -41,10 +41,12 @@ _OTHER_DIGITS = "".join(
 )
 _ASCII_OF_OTHER_DIGITS = "".join(str(unicodedata.decimal(ch)) for ch in _OTHER_DIGITS)
 
-# An integer: optional sign, digits of any script, single underscores between digits.
-INT_PATTERN = r"^[+-]?\p{Nd}+(_\p{Nd}+)*$"
-# A plain decimal: optional sign, digits with at most one point, at least one digit.
-DEC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Digits of any script, with single underscores between them.
+_DIGITS = r"\p{Nd}+(_\p{Nd}+)*"
+# An integer: optional sign and digits.
+INT_PATTERN = rf"^[+-]?{_DIGITS}$"
+# A decimal: optional sign, digits with at most one point, at least one digit, optional exponent.
+DEC_PATTERN = rf"^[+-]?({_DIGITS}(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?$"
 # Infinity as a float parser spells it, in any case.
 INF_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
 
@@ -73,10 +75,14 @@ def _int_text(c: Column | str) -> Column:
     return F.when(s.rlike(INT_PATTERN), s)
 
 
+def _ascii_number(s: Column) -> Column:
+    """A number's text with ASCII digits and without underscores."""
+    return F.translate(F.regexp_replace(s, "_", ""), _OTHER_DIGITS, _ASCII_OF_OTHER_DIGITS)
+
+
 def int_of_cleaned(s: Column) -> Column:
     """``int_value`` of text that is already cleaned."""
-    ascii_digits = F.translate(F.regexp_replace(s, "_", ""), _OTHER_DIGITS, _ASCII_OF_OTHER_DIGITS)
-    return F.when(s.rlike(INT_PATTERN), ascii_digits.try_cast("bigint"))
+    return F.when(s.rlike(INT_PATTERN), _ascii_number(s).try_cast("bigint"))
 
 
 def int_value(c: Column | str) -> Column:
@@ -103,22 +109,16 @@ def out_of_range(c: Column | str, bounds: tuple[int, int]) -> Column:
     return int_overflow(c) | F.coalesce(v.isNotNull() & ~in_range(v, bounds), F.lit(False))
 
 
-def narrow_int(c: Column | str, bounds: tuple[int, int], spark_type: str) -> Column:
-    """``int_value`` narrowed to ``spark_type`` when within ``bounds``, else null."""
-    v = int_value(c)
-    return F.when(in_range(v, bounds), v).cast(spark_type)
-
-
 def _dec_rounded(c: Column | str) -> Column:
     s = clean(c)
     # 35 fractional places keep the exact value for rounding; three integer
     # places are enough because anything of 100 or more does not fit anyway.
-    parsed = F.when(s.rlike(DEC_PATTERN), s.try_cast("decimal(38,35)"))
+    parsed = F.when(s.rlike(DEC_PATTERN), _ascii_number(s).try_cast("decimal(38,35)"))
     return F.round(parsed, 1)
 
 
 def dec_value(c: Column | str) -> Column:
-    """Parse a plain decimal and round it to one place, halves away from zero,
+    """Parse a decimal (``7.25``, ``.5``, ``7e0``, ``1_0``, digits of any script) and round it to one place, halves away from zero,
     as ``decimal(3,1)``; null when it is not a number or does not fit."""
     r = _dec_rounded(c)
     return F.when(F.abs(r) < 100, r).cast("decimal(3,1)")

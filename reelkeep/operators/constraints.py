@@ -49,10 +49,6 @@ def bad_id(c: Column, limit: int = 20) -> Column:
     return F.coalesce((F.length(c) == 0) | (F.length(c) > limit), F.lit(False))
 
 
-def is_null(c: Column) -> Column:
-    return c.isNull()
-
-
 def reference_hits(df: DataFrame, fks: Sequence[ForeignKey],
                    parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``_fk_hits``: one boolean per foreign key, true when it resolves."""

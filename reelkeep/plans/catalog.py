@@ -8,8 +8,9 @@ the complete parent tables as stored, which also cuts the lineage between
 levels.
 
 Every candidate gets exactly one outcome - orphaned, invalid, duplicate or
-inserted - and the load writes the new rows, the quarantine of rule-breaking
-candidates and a load report.
+inserted.  The load writes each new row once, to its table.  Of all candidates it
+keeps only keys, places and outcomes, from which the quarantine of rule-breaking
+candidates, the load report and the audits come.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ from reelkeep.operators.constraints import (
 )
 from reelkeep.operators.keys import insert_ignore_rows
 from reelkeep.session import child_names
-from reelkeep.sources.tables import append_table, declared_schema, read_table, read_table_or_empty, table_exists
+from reelkeep.sources.tables import (
+    append_table, declared_schema, read_table, read_table_or_empty, table_exists, write_version,
+)
 from reelkeep.specs import LOAD_ORDER, TABLES, TableSpec, ancestors
 
 # ---------------------------------------------------------------------------
@@ -256,6 +259,34 @@ def judged_candidates(name: str, feeds: Mapping[str, DataFrame], parents: Mappin
     return judge(CANDIDATES[name](feeds), TABLES[name], parents)
 
 
+def outcomes(judged: DataFrame, spec: TableSpec, stored: DataFrame | None) -> DataFrame:
+    """What became of every candidate: its place, key, references and status, and
+    whether its key was ``_taken`` by a stored row."""
+    columns = dict.fromkeys([*spec.key, *[c for fk in spec.foreign_keys for c in fk.columns]])
+    narrow = judged.select("line_no", "item_no", *columns, "_fk_hits", "_violations", "_status")
+    if stored is None:
+        return narrow.withColumn("_taken", F.lit(False))
+    taken = stored.select(*spec.key, F.lit(True).alias("_taken"))
+    return narrow.join(taken, list(spec.key), "left").withColumn("_taken", F.coalesce("_taken", F.lit(False)))
+
+
+def count_outcomes(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Attempted, orphaned, invalid and duplicate candidates of a table.
+
+    Candidates are first counted by key and status.  Of the eligible ones of a key,
+    all are duplicates if the key was taken, else all but one."""
+    by_key = judged.groupBy(*spec.key, "_status", "_taken").agg(F.count(F.lit(1)).alias("n"))
+    extra = F.when(F.col("_status") == ELIGIBLE, F.col("n") - F.when(F.col("_taken"), 0).otherwise(1)).otherwise(0)
+
+    def total(n: Column) -> Column:
+        return F.coalesce(F.sum(n), F.lit(0))
+
+    return by_key.agg(total(F.col("n")).alias("attempted"),
+                      total(F.when(F.col("_status") == ORPHANED, F.col("n"))).alias("orphaned"),
+                      total(F.when(F.col("_status") == INVALID, F.col("n"))).alias("invalid"),
+                      total(extra).alias("duplicate")).select(F.lit(spec.name).alias("table_name"), "*")
+
+
 def new_rows(judged: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
     """The rows a load inserts: first eligible candidate per key (by line, then
     list position) whose key is not already stored."""
@@ -313,7 +344,7 @@ class LoadRun:
 
 def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse: str,
                  tables: Iterable[str] | None = None, with_parents: bool = False,
-                 parallel_tables: int = 8) -> LoadRun:
+                 parallel_tables: int = 8, continues: LoadRun | None = None) -> LoadRun:
     """Load ``tables`` (default: all 13) from ``feeds`` into ``warehouse``.
 
     Tables are loaded parents first.  A table's parents must either be loaded
@@ -321,9 +352,13 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
     ancestor is loaded too.  Stored rows always win over feed rows with the
     same key, so loading again over the same feeds inserts nothing.
 
-    Writes, per run: each table's new rows (appended), the judged candidates,
-    the quarantine and the load report.  Up to ``parallel_tables`` tables of
-    the same level are loaded at once."""
+    ``continues`` names an earlier run that had seen only part of these feeds.
+    Rows that it stored give way to earlier lines that it had missed or held for
+    orphans, so both runs together store what one whole load would.
+
+    Writes, per run: each table's new rows (appended), the outcome of every
+    candidate, the quarantine and the load report.  Up to ``parallel_tables``
+    tables of the same level are loaded at once."""
     wanted = set(tables or LOAD_ORDER)
     unknown = wanted - set(TABLES)
     if unknown:
@@ -343,11 +378,12 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
         if missing:
             raise ValueError(f"{name} needs stored parent tables: {', '.join(sorted(set(missing)))}")
         parents = {fk.parent: read_table(spark, warehouse, fk.parent) for fk in spec.foreign_keys}
-        # Materialise the judged candidates once: the new rows, the quarantine
-        # and the counts all read them, and the lineage stops here.
-        run._write(judged_candidates(name, feeds, parents), f"judged/{name}")
-        judged = run.judged(name)
+        judged = judged_candidates(name, feeds, parents)
+        exists = table_exists(spark, warehouse, name)
         stored = read_table_or_empty(spark, warehouse, name)
+        run._write(outcomes(judged, spec, stored if exists else None), f"judged/{name}")
+        if continues and name in continues.tables and _replace_later_lines(judged, spec, stored, continues, run):
+            return
         # The first append creates the table (an empty result still writes
         # its schema).
         append_table(new_rows(judged, spec, stored), warehouse, name)
@@ -361,23 +397,34 @@ def load_catalog(spark: SparkSession, feeds: Mapping[str, DataFrame], warehouse:
                 future.result()
     # Quarantine and report for all tables at once: one job each.
     run._write(_union([quarantine_rows(run.judged(n), n) for n in order]), "quarantine")
-    outcomes = _union([run.judged(n).groupBy().agg(
-        F.count(F.lit(1)).alias("attempted"),
-        F.count_if(F.col("_status") == ORPHANED).alias("orphaned"),
-        F.count_if(F.col("_status") == INVALID).alias("invalid")).select(F.lit(n).alias("table_name"), "*")
-        for n in order])
+    counts = _union([count_outcomes(run.judged(n), TABLES[n]) for n in order])
     after = _row_counts(spark, warehouse, order)
     sizes = spark.createDataFrame([(n, before[n], after[n]) for n in order],
                                   "table_name string, _before bigint, rows bigint")
-    report = outcomes.join(sizes, "table_name").select(
-        "table_name", "attempted", "orphaned", "invalid",
-        (F.col("attempted") - F.col("orphaned") - F.col("invalid") - (F.col("rows") - F.col("_before")))
-        .alias("duplicate"),
+    report = counts.join(sizes, "table_name").select(
+        "table_name", "attempted", "orphaned", "invalid", "duplicate",
         (F.col("rows") - F.col("_before")).alias("inserted"), "rows")
     run._write(report.coalesce(1), "report")
     return run
 
 
+def _replace_later_lines(judged: DataFrame, spec: TableSpec, stored: DataFrame, earlier: LoadRun, run: LoadRun) -> bool:
+    """Rewrite a table in which the run ``earlier`` stored a row although a line
+    before it is now eligible.  False, and nothing is written, if there is none."""
+    def winners(outcome: DataFrame) -> DataFrame:
+        free = outcome.where((F.col("_status") == ELIGIBLE) & ~F.col("_taken"))
+        return free.groupBy(*spec.key).agg(F.min(F.struct("line_no", "item_no")).alias("_place"))
+
+    stored_then = winners(earlier.judged(spec.name))
+    first_now = winners(run.judged(spec.name).withColumn("_taken", F.lit(False))).withColumnRenamed("_place", "_now")
+    if stored_then.join(first_now, list(spec.key)).where(F.col("_now") < F.col("_place")).isEmpty():
+        return False
+    others = stored.join(stored_then, list(spec.key), "left_anti")
+    whole = typed_rows(others, spec).unionByName(new_rows(judged, spec, others))
+    write_version(whole, run.warehouse, spec.name)
+    return True
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -443,7 +490,7 @@ def orphan_report(run: LoadRun) -> DataFrame:
             missing_key = texts[0] if len(texts) == 1 else F.concat_ws("/", *texts)
             parts.append(judged.where(~F.col("_fk_hits")[i])
                          .groupBy(missing_key.alias("missing_key")).count()
-                         .select(F.lit(name).alias("table_name"), F.lit(",".join(fk.columns)).alias("column_name"),
+                         .select(F.lit(name).alias("table_name"), F.lit("/".join(fk.columns)).alias("column_name"),
                                  "missing_key", F.col("count").alias("rows")))
     out = parts[0]
     for p in parts[1:]:

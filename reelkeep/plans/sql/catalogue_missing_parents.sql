@@ -164,8 +164,8 @@ UNION ALL
 SELECT 'ratings' AS table_name, 'tconst' AS column_name, coalesce(tconst, '') AS missing_key,
   count(*) AS rows FROM o_ratings WHERE NOT coalesce(tconst IN (SELECT tconst FROM titles), false) GROUP BY 3
 UNION ALL
-SELECT 'aka_types' AS table_name, 'titleid,ordering' AS column_name, coalesce(titleid || '/' || coalesce(CAST(ov AS VARCHAR), ''), '') AS missing_key,
+SELECT 'aka_types' AS table_name, 'titleid/ordering' AS column_name, coalesce(titleid || '/' || coalesce(CAST(ov AS VARCHAR), ''), '') AS missing_key,
   count(*) AS rows FROM o_aka_types WHERE NOT coalesce((titleid, ov) IN (SELECT (titleid, CAST(ordering AS BIGINT)) FROM akas), false) GROUP BY 3
 UNION ALL
-SELECT 'aka_attributes' AS table_name, 'titleid,ordering' AS column_name, coalesce(titleid || '/' || coalesce(CAST(ov AS VARCHAR), ''), '') AS missing_key,
+SELECT 'aka_attributes' AS table_name, 'titleid/ordering' AS column_name, coalesce(titleid || '/' || coalesce(CAST(ov AS VARCHAR), ''), '') AS missing_key,
   count(*) AS rows FROM o_aka_attributes WHERE NOT coalesce((titleid, ov) IN (SELECT (titleid, CAST(ordering AS BIGINT)) FROM akas), false) GROUP BY 3

@@ -79,6 +79,14 @@ def append_table(df: DataFrame, warehouse: str, name: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def write_version(df: DataFrame, warehouse: str, name: str) -> None:
+    """Replace a catalogue table by a new version, which keeps its column limits."""
+    spark = df.sparkSession
+    limits = {f.name: f.metadata for f in read_table(spark, warehouse, name).schema.fields}
+    df = df.select(*[F.col(c).alias(c, metadata=limits[c]) for c in df.columns])
+    df.write.mode("errorifexists").parquet(_next_version(spark, warehouse, name))
+
+
 def read_table_or_empty(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """The stored table, or an empty one with its declared schema when it has
     not been written yet (no job runs for a missing table)."""

@@ -173,7 +173,3 @@ def ancestors(table: str) -> list[str]:
 # Person records in write requests, and the stored person table.
 PERSON_SCHEMA = _schema(("nconst", S, False), ("primaryname", S, False),
                         ("birthyear", H, True), ("deathyear", H, True))
-
-# Fields of a backup-log entry, in stored order.
-LOG_FIELDS: tuple[str, ...] = ("when", "node", "stanza", "dbname", "type", "label", "repo_size_bytes",
-                               "db_backup_bytes", "duration_sec", "wal_start", "wal_stop", "notes")

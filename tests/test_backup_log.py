@@ -69,3 +69,11 @@ def test_chain(spark):
     ], POSTS)
     got = {r["seq"]: (r["base_seq"], r["chain_ok"]) for r in L.backup_chain(L.log_append(posts)).collect()}
     assert got == {1: (None, False), 2: (None, True), 3: (2, True), 4: (2, True), 5: (None, False)}
+
+
+def test_byte_counts_are_whole_numbers(spark):
+    counts = ["10", "10.0", "1e1", "-3", "null", '"10"']
+    body = '{"node": "a", "stanza": "s", "dbname": "d", "type": "full", "repo_size_bytes": %s, "duration_sec": 1.5}'
+    posts = spark.createDataFrame([(i, NOW, body % n) for i, n in enumerate(counts)],
+                                  POSTS)
+    assert {r["seq"]: r["repo_size_bytes"] for r in L.log_append(posts).collect()} == {0: 10, 3: -3, 4: None}

@@ -174,3 +174,34 @@ def test_loads_after_widening_reach_the_widened_table(spark, scratch):
     assert sorted(r["tconst"] for r in read_table(spark, scratch, "title_basics").collect()) == ["tt1", "tt2", "tt3", "tt4"]
     again = widen_columns(spark, scratch, [("title_basics", column)]).first()
     assert (again["rows"], again["max_length"]) == (4, None)
+
+
+def test_a_continued_load_equals_a_whole_one(spark, scratch):
+    """Lines that waited for a parent, or that come before stored ones, take their place."""
+    titles = [(1, "t1", "movie", "A", "A", "0"), (2, "t2", "movie", "B", "B", "0")]
+    credits = [(1, "t1", "1", "n2", "actor"), (2, "t1", "1", "n1", "writer"), (3, "t2", "1", "n1", "self")]
+    people = [(1, "n1", "Ann"), (2, "n2", "Bea")]
+    feeds = _feeds(spark, title_feed=titles, name_feed=people, principal_feed=credits)
+    whole = catalog.load_catalog(spark, feeds, scratch + "/whole")
+    part = _feeds(spark, title_feed=titles, name_feed=people[:1], principal_feed=credits[:2])
+    stopped = catalog.load_catalog(spark, part, scratch + "/parts")
+    assert _rows(stopped.table("principals"), "nconst") == [("n1",)]
+    both = catalog.load_catalog(spark, feeds, scratch + "/parts", continues=stopped)
+    for name in both.tables:
+        assert sorted(both.table(name).collect(), key=str) == sorted(whole.table(name).collect(), key=str)
+    # A row of any other load keeps its place.
+    other = catalog.load_catalog(spark, part, scratch + "/other")
+    assert _rows(catalog.load_catalog(spark, feeds, scratch + "/other").table("principals"), "nconst") == [("n1",), ("n1",)]
+    assert other.report().where("table_name = 'principals'").first()["orphaned"] == 1
+
+
+def test_duplicates_are_counted(spark, scratch):
+    title = [(1, "t1", "movie", "A", "A", "0"), (2, "t2", "movie", "B", "B", "0")]
+    ratings = [(1, "t1", "1.0", "1"), (2, "t1", "2.0", "1"), (3, "t1", "99.95", "1"), (4, "t3", "1.0", "1"), (5, "t2", "1.0", "1")]
+    columns = ("attempted", "orphaned", "invalid", "duplicate", "inserted", "rows")
+    expected = [(5, 1, 1, 1, 2, 2), (5, 1, 1, 3, 0, 2)]
+    for counts in expected:
+        run = catalog.load_catalog(spark, _feeds(spark, title_feed=title, rating_feed=ratings), scratch, ["title_basics", "ratings"])
+        assert _rows(run.report().where("table_name = 'ratings'"), *columns) == [counts]
+        assert ("ratings", "tconst", "duplicate_key", counts[3]) in _rows(
+            catalog.check_constraints(run), "table_name", "column_name", "rule", "rows")

@@ -57,3 +57,28 @@ def test_apply_takes_last_upsert_without_merging(spark):
     ])
     out = sorted(tuple(r) for r in R.apply_accepted(people, reqs).collect())
     assert out == [("n1", "C", None, None), ("n2", "E", None, None)]
+
+
+def test_batch_modes_in_every_spelling(spark):
+    spelled = {"true": True, "false": False, "1": True, "0": False, '"yes"': True, '"OFF"': False, '"1"': True, '"f"': False,
+               "null": None, "2": None, "1.0": None, '"maybe"': None, "[]": None, '" true"': None}
+    reqs = _reqs(spark, [(i, "/name_basics/batch", "false", '{"items": [{"nconst": "nm1", "primaryName": "A"}], "upsert": %s}' % mode)
+                         for i, mode in enumerate(spelled)])
+    got = {r["request_id"]: (r["upsert"], r["shape_ok"]) for r in R.scan_requests(reqs).collect()}
+    assert got == {i: (mode, mode is not None) for i, mode in enumerate(spelled.values())}
+
+
+def test_numbers_keep_their_text(spark):
+    written = ["1990", "1990.0", "1.99e3", "-0", "12345678901234567890123456789012345678901234567890", '"1.50"', "true", "null"]
+    reqs = _reqs(spark, [(i, "/name_basics", None, '{"note": "7, \\"8\\": 9", "nconst": "nm1", "primaryName": "A", "birthYear": %s}' % year)
+                         for i, year in enumerate(written)])
+    got = {r["request_id"]: r["birthyear"] for r in R.scan_requests(reqs).collect()}
+    assert got == {i: None if year == "null" else year.strip('"') for i, year in enumerate(written)}
+    valid = {r["request_id"]: r["valid"] for r in R.validate_records(reqs).collect()}
+    assert valid == {0: True, 1: False, 2: False, 3: True, 4: False, 5: False, 6: False, 7: True}
+
+
+def test_a_long_body_is_read(spark):
+    items = ", ".join('{"nconst": "nm%d", "primaryName": "A, \\"b\\" %d", "birthYear": %d}' % (i, i, i % 2000) for i in range(6000))
+    reqs = _reqs(spark, [(1, "/name_basics/batch", None, '{"items": [%s], "upsert": 0}' % items)])
+    assert R.validate_batches(reqs).where("applied").count() == 6000

@@ -42,9 +42,15 @@ def test_dec_value(spark):
                                                              "0.0", "6.4", "7.0"]
 
 
+def test_decimals_in_other_spellings(spark):
+    got = _one(spark, ["7e0", "７.２", "1_0.5", "72E-1", "+.5e+1", "1__0", "7e", "7_", "1_.5", "e1", "5.e0"], dec_value)
+    assert [None if v is None else str(v) for v in got] == ["7.0", "7.2", "10.5", "7.2", "5.0", None, None, None, None,
+                                                             None, "5.0"]
+
+
 def test_dec_out_of_range(spark):
-    got = _one(spark, ["99.95", "inf", "Infinity", "nan", "7.2", "1234", None, "x"], dec_out_of_range)
-    assert got == [True, True, True, False, False, True, False, False]
+    got = _one(spark, ["99.95", "inf", "Infinity", "nan", "7.2", "1234", None, "x", "1e2", "1e400", "1e-400"], dec_out_of_range)
+    assert got == [True, True, True, False, False, True, False, False, True, True, False]
 
 
 def test_flag(spark):
