@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +42,20 @@ class Steps:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def text_groups(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Arrow batches cut into parts whose texts (binary column ``text``) have about
+    ``size`` bytes, so that a task never holds a whole batch as Python objects.
+    A null text is empty."""
+    for batch in batches:
+        texts, first, held = [], 0, 0
+        for row, text in enumerate(batch.column("text")):
+            texts.append(text.as_py() or b"")
+            held += len(texts[-1])
+            if held >= size or row == len(batch) - 1:
+                yield batch.slice(first, len(texts)), texts
+                texts, first, held = [], row + 1, 0
+
+
 def text_bytes(column: str | Column) -> Column:
     """UTF-8 bytes of a text column; null counts as empty."""
     col = F.col(column) if isinstance(column, str) else column

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.llm.common import stored
+from reelkeep.llm.common import Steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,8 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step links neighbours to the smallest node known around them.  That
     keeps the number of edges, needs only minima per node, and ends after a
     number of steps that grows with the logarithm of the graph."""
-    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a > b").distinct(), "links")
+    steps, turn = Steps(edges.sparkSession), 0
+    links = steps.store(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a > b").distinct(), "links-0")
     before = None
     while True:
         # Large star: neighbours above a node go to the smallest node around it.
@@ -27,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: a node and its neighbours below go to the smallest of them.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        links = stored(small.where("a > b").distinct(), "links")
+        turn += 1
+        links = steps.store(small.where("a > b").distinct(), f"links-{turn}")
+        steps.remove(f"links-{turn - 1}")
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 from math import ceil, log, log1p
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.llm.common import stored
+from reelkeep.llm.common import Steps, text_groups
 from reelkeep.llm.graph import connected_components
 from reelkeep.llm.shingles import mix, shingle_sets
 
@@ -66,11 +66,11 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
+def shared_buckets(members: DataFrame, steps: Steps) -> DataFrame:
     """Places (``key``, ``id``, ``n``, ``size``) of (``id``, ``n``, ``keys``) in buckets of two or more."""
     places = members.select("id", "n", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    return stored(places.join(shared, "key"), "buckets")
+    return steps.store(places.join(shared, "key"), "buckets")
 
 
 def star_edges(places: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def star_edges(places: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
-def open_pairs(places: DataFrame, components: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
+def open_pairs(places: DataFrame, components: DataFrame, tested: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """Untested pairs (``a`` < ``b``) of a bucket whose members are in different components.
     Sets whose sizes alone keep them under the threshold are no pair."""
     grouped = places.join(components, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    grouped = stored(grouped.join(mixed, "key", "left_semi"), "mixed-buckets")
+    grouped = steps.store(grouped.join(mixed, "key", "left_semi"), "mixed-buckets")
     left, right = (grouped.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("group").alias(f"group_{x}"))
                    for x in "ab")
     return (left.join(right, "key").where("a < b and group_a != group_b")
@@ -107,42 +107,53 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     Rows with a null id are returned unlinked and kept.  Other columns are ignored."""
     id_type = docs.schema[id_column].dataType.simpleString()
     bands, rows_each = bands_for(percent)
+    steps = Steps(docs.sparkSession)
 
     def keys_of(found: np.ndarray) -> np.ndarray:
         return band_keys(signature(found, bands * rows_each), bands)
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    lists = pa.list_(pa.int64())
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_groups(batches):
             rows = []
-            for doc_id, found in zip(batch["id"], shingle_sets(batch["text"], words)):
+            for found in shingle_sets(texts, words):
                 digest = (int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))) if len(found) else (0, 0)
-                rows.append((doc_id, len(found), *digest, keys_of(found) if len(found) else None))
-            yield pd.DataFrame(rows, columns=["id", "n", "d1", "d2", "keys"])
+                rows.append((len(found), *digest, keys_of(found) if len(found) else None))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 3 + [lists])]
+            yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "n", "d1", "d2", "keys"])
 
-    named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = stored(named.mapInPandas(sketch, f"id {id_type}, n long, d1 long, d2 long, keys array<long>"), "sketches")
+    named = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    sketches = steps.store(named.mapInArrow(sketch, f"id {id_type}, n long, d1 long, d2 long, keys array<long>"), "sketches")
     linked = sketches.where("n > 0 and id is not null")
-    classes = stored(linked.groupBy("n", "d1", "d2").agg(F.min(F.struct("id", "keys")).alias("first"))
+    classes = steps.store(linked.groupBy("n", "d1", "d2").agg(F.min(F.struct("id", "keys")).alias("first"))
                      .select("n", "d1", "d2", "first.id", "first.keys"), "classes")
 
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "found": [s.view(np.int64) for s in shingle_sets(batch["text"], words)]})
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_groups(batches, 1 << 20):
+            found = [own.view(np.int64) for own in shingle_sets(texts, words)]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, lists)], ["id", "found"])
 
-    def alike(pairs: DataFrame) -> DataFrame:
+    def alike(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that reach the threshold."""
         needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = stored(named.join(needed, "id", "left_semi").mapInPandas(full_sets, f"id {id_type}, found array<long>"), "sets")
+        sets = steps.store(named.join(needed, "id", "left_semi").mapInArrow(full_sets, f"id {id_type}, found array<long>"), "sets")
         both = F.size(F.array_intersect("left", "right"))
-        return (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("left")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("found").alias("right")), "b")
-                .select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("total"))
-                .where(F.col("both") * 100 >= percent * (F.col("total") - F.col("both"))).select("a", "b"))
-
-    places = shared_buckets(classes.select("id", "n", "keys"))
-    stars = stored(star_edges(places), "candidates")
-    components = connected_components(alike(stars))
-    others = stored(alike(stored(open_pairs(places, components, stars, percent), "open-pairs")), "other-links")
+        links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("left")), "a")
+                 .join(sets.select(F.col("id").alias("b"), F.col("found").alias("right")), "b")
+                 .select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("total"))
+                 .where(F.col("both") * 100 >= percent * (F.col("total") - F.col("both"))).select("a", "b"))
+        found = steps.store(links, name)
+        steps.remove("sets")
+        return found
+
+    places = shared_buckets(classes.select("id", "n", "keys"), steps)
+    stars = steps.store(star_edges(places), "candidates")
+    components = connected_components(alike(stars, "links"))
+    pairs = steps.store(open_pairs(places, components, stars, percent, steps), "open-pairs")
+    steps.remove("mixed-buckets", "buckets", "candidates")
+    others = alike(pairs, "other-links")
+    steps.remove("open-pairs", "links")
     if not others.isEmpty():
         components = connected_components(others.union(components.select("id", "component")))
     named_classes = (classes.drop("keys").join(components, "id", "left")

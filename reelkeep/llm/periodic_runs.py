@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.llm.common import text_groups
+
 # Bytes of text whose words a task holds at a time (one text may be longer).
 GROUP_BYTES = 4 << 20
 
@@ -161,22 +163,13 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4
     id_type = docs.schema[id_column].dataType.simpleString()
     run_type = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
-    def frame(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        runs, left = runs_of_texts(texts, min_words, min_repeats)
-        structs = [[dict(zip(("start", "length", "period"), run)) for run in own] for own in runs]
-        return pa.RecordBatch.from_arrays(
-            [ids, pa.array(structs, run_type), pa.array(left, pa.binary()).cast(pa.string())],
-            ["id", "runs", "collapsed"])
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, first, held = [], 0, 0
-            for row, text in enumerate(batch.column("text")):
-                texts.append(text.as_py() or b"")
-                held += len(texts[-1])
-                if held >= GROUP_BYTES or row == len(batch) - 1:
-                    yield frame(batch.column("id").slice(first, len(texts)), texts)
-                    texts, first, held = [], row + 1, 0
+        for part, texts in text_groups(batches):
+            runs, left = runs_of_texts(texts, min_words, min_repeats)
+            structs = [[dict(zip(("start", "length", "period"), run)) for run in own] for own in runs]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(structs, run_type), pa.array(left, pa.binary()).cast(pa.string())],
+                ["id", "runs", "collapsed"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     schema = f"id {id_type}, runs array<struct<start:long,length:long,period:long>>, collapsed string"

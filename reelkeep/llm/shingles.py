@@ -12,7 +12,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,13 +39,13 @@ def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts - 1, mix((sums[ends] - sums[starts]) * _powers(INVERSE, len(raw))[starts])
 
 
-def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
-    """Per text the sorted distinct hashes of its ``words``-word shingles.  A text
+def shingle_sets(texts: Iterable[bytes], words: int) -> Iterator[np.ndarray]:
+    """Per UTF-8 text the sorted distinct hashes of its ``words``-word shingles.  A text
     with fewer words is one shingle; one without words has none."""
     chunk: list[bytes] = []
     size = 0
     for text in texts:
-        chunk.append((text or "").encode("utf-8", "replace").lower())
+        chunk.append(text.lower())
         size += len(chunk[-1])
         if size >= CHUNK:
             yield from _chunk_sets(chunk, words)

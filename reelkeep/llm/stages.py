@@ -18,15 +18,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str, threshold: flo
     """Leave out documents whose toxicity reaches the threshold."""
     labels = spark.read.parquet(table_path(folder, "labels"))
     index = toxicity.learn_examples(docs, labels)
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return toxicity.score_toxicity(rows, index).where(F.col("toxicity") < threshold).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    return toxicity.score_toxicity(rows, index, text_column="row.text").where(F.col("toxicity") < threshold).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that repeat a benchmark item."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(table_path(folder, "benchmark")))
     found = leaks.select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_leak"]), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,15 +35,14 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates;
-    of rows that repeat an id, one stays."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    others = groups.where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    left = docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
-    again = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-                   .select(F.col("doc_id").alias("_id")), "repeated-ids")
-    same = F.col("doc_id") == F.col("_id")
-    return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
+    """Keep the first document of each group of near-duplicates.
+
+    Rows are told apart by a key of their own, stored with them so that all steps
+    see the same one; a repeated or missing id loses no text.  Null and empty texts
+    are like nothing and stay."""
+    keyed = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
+    groups = near_duplicates.near_duplicate_groups(keyed.select("key", F.col("row.text").alias("text")), id_column="key")
+    return keyed.join(groups.where("not kept").select("key"), "key", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

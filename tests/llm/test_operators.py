@@ -242,3 +242,14 @@ def test_main_text(spark):
     got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {1: "A & B\nOne two three\nFour", 2: "", 3: "Plain text"} | {10 + i: f"Own text {i}" for i in range(8)}
+
+
+def test_near_duplicate_stage_keeps_every_text(spark, docs, rows):
+    """Repeated ids, missing ids and clashing column names lose no text."""
+    long = words(random.Random(9), 80)
+    made = [(1, long, "a", 5), (1, "another text under the same id", "b", 5), (2, long + " tail", "c", 5), (None, "no id", "d", 5),
+            (None, "no id", "e", 5), (3, None, "f", 5), (3, "", "g", 5)]
+    table = spark.createDataFrame(made, "doc_id long, text string, _id string, key int").coalesce(1)
+    kept = stages.keep_one_of_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(r["_id"] for r in kept.collect()) == ["a", "b", "d", "f", "g"]
