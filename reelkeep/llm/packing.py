@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -32,22 +33,60 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes of token ids that a task gathers before it hands them on.
 FRAME_BYTES = 4 << 20
 
-_encoders: dict[str, object] = {}
+# White space of a thousand characters or more, as the split pattern knows it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+END_OF_TEXT = "<|endoftext|>"
 
+_encoders: dict[str, "Encoder"] = {}
 
-def encoder(folder: str):
-    """The byte-level BPE encoder in ``folder``, loaded once per process.
 
-    The ids are those that the ``tokenizers`` library gives for
-    ``byte_bpe_50k.json``; the rank file of the same vocabulary encodes several
-    times faster.  Strings of special tokens are ordinary text."""
-    if folder not in _encoders:
+class Encoder:
+    """Ids that the ``tokenizers`` library gives for ``byte_bpe_50k.json``.
+
+    The rank file of the same vocabulary encodes several times faster.  The special
+    token gets its own id where it stands in a text.  Long white space is encoded
+    apart, as the split pattern would look back over all of it."""
+
+    def __init__(self, folder: str):
         import tiktoken
 
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[folder] = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                              special_tokens={})
+        self.words, self.spaces = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                                   for name, pattern in (("words", SPLIT_PATTERN), ("spaces", r"\s+")))
+        self.end_of_text = len(ranks)
+
+    def encode(self, text: str) -> list[int]:
+        parts = text.split(END_OF_TEXT)
+        ids = self._plain(parts[0])
+        for part in parts[1:]:
+            ids += [self.end_of_text, *self._plain(part)]
+        return ids
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of token ids."""
+        parts: list[list[int]] = [[]]
+        for i in ids:
+            if i == self.end_of_text:
+                parts.append([])
+            else:
+                parts[-1].append(i)
+        return END_OF_TEXT.join(map(self.words.decode, parts))
+
+    def _plain(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last space belongs to the word after it.
+            stop = run.end() - (run.end() < len(text))
+            ids += self.words.encode_ordinary(text[start:run.start()]) + self.spaces.encode_ordinary(text[run.start():stop])
+            start = stop
+        return ids + self.words.encode_ordinary(text[start:])
+
+
+def encoder(folder: str) -> Encoder:
+    """The encoder of the vocabulary in ``folder``, loaded once per process."""
+    if folder not in _encoders:
+        _encoders[folder] = Encoder(folder)
     return _encoders[folder]
 
 
@@ -66,7 +105,7 @@ def token_pieces(docs: DataFrame, id_column: str, text_column: str, capacity: in
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["id"], batch["text"]):
-                ids = np.array(bpe.encode_ordinary(text or "") + [end_id], dtype="<u4")
+                ids = np.array(bpe.encode(text or "") + [end_id], dtype="<u4")
                 # The remainder comes first, so that all later pieces are full.
                 stop = len(ids) % capacity or capacity
                 start = piece = 0
@@ -147,7 +186,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, en
     unsigned 32-bit ids), ``sequence_id``, ``offset`` (place in the sequence,
     gapless from 0) and, ``with_ids``, the token ids.
 
-    A null or empty text is one piece with the end id alone.  Repeated rows are
+    A null or empty text is one piece with the end id alone.  A very long text is
+    encoded by one task, and its pieces are handed on as they are cut.  Repeated rows are
     packed once each; a null id is kept.  An empty table gives no sequence.
     Other columns of ``docs`` are ignored."""
     pieces = stored(token_pieces(docs, id_column, text_column, capacity, end_id, tokenizer_dir, with_ids), "pieces")

@@ -253,3 +253,16 @@ def test_near_duplicate_stage_keeps_every_text(spark, docs, rows):
     kept = stages.keep_one_of_near_duplicates(spark, table, "")
     assert kept.columns == table.columns
     assert sorted(r["_id"] for r in kept.collect()) == ["a", "b", "d", "f", "g"]
+
+
+def test_ids_equal_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    full, fast = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.encoder(folder)
+    space = " " * 1500
+    for text in ["a<|endoftext|> b", "<|endoftext|><|endoftext|>", "<|ENDOFTEXT|>", space, "x" + space, space + "x", "x" + space + "\n",
+                 "x" + space + "\ny", "x\n\n" + "\t" * 2000 + "don't" + space + "é", "a" + "\x1c" * 1200 + "b", "　" * 1100 + "x", ""]:
+        assert fast.encode(text) == full.encode(text, add_special_tokens=False).ids
+        assert fast.decode(fast.encode(text)) == text
+    assert len(fast.encode("x" + " " * 1_000_000 + "y")) > 2
