@@ -66,9 +66,14 @@ class Value:
         return is_number(self.typed) & F.coalesce(text(self.written).rlike(r"^-?[0-9]+\z"), F.lit(False))
 
 
-def with_documents(df: DataFrame, column: str, name: str = "_json") -> DataFrame:
-    """Add the JSON document in a text column as a packed ``Value``; both its
-    parts are null when the text is not one valid JSON document.
+def document() -> Value:
+    """The document of a row that ``with_documents`` has read."""
+    return Value(F.col("_typed"), F.col("_written"))
+
+
+def with_documents(df: DataFrame, column: str) -> DataFrame:
+    """Read the JSON document in a text column, for ``document()``; it is null
+    when the text is not one valid JSON document.
 
     The parser stops after the first complete value.  So the text is parsed inside
     an array and inside an object, and what follows it there must be found too:
@@ -78,8 +83,11 @@ def with_documents(df: DataFrame, column: str, name: str = "_json") -> DataFrame
     parsed = df.select("*", F.try_parse_json(F.concat(F.lit("["), column, F.lit(",0]"))).alias("_listed"),
                        F.try_parse_json(F.regexp_replace(named, NUMBER, '$1"$2"')).alias("_named"))
     whole = (F.try_variant_get("_listed", "$[1]", "int") == 0) & (F.try_variant_get("_named", "$.e", "string") == "0")
-    return parsed.select(*df.columns, Value(F.when(whole, field(F.col("_listed"), "$[0]")),
-                                            F.when(whole, field(F.col("_named"), "$.v"))).packed().alias(name))
+    # Spark copies a projected expression into every filter and field that uses it,
+    # and would parse again for each.  It does not reach through this one-row array.
+    once = F.struct(F.when(whole, field(F.col("_listed"), "$[0]")).alias("_typed"),
+                    F.when(whole, field(F.col("_named"), "$.v")).alias("_written"))
+    return parsed.select(*df.columns, F.inline(F.array(once)))
 
 
 def field(v: Column, path: str) -> Column:

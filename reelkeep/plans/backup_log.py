@@ -59,7 +59,7 @@ def _getter(v: Column):
 def parse_posts(posts: DataFrame) -> DataFrame:
     """Every post with its decoded entry fields and ``accepted`` / ``reasons``."""
     read = J.with_documents(posts.select("post_id", "received_at", "body"), "body")
-    v = J.Value.of(F.col("_json"))
+    v = J.document()
     when_v = v.get("when")
     when = F.when(when_v.typed.isNull(), F.col("received_at")).otherwise(
         iso_instant(F.when(J.is_string(when_v.typed), when_v.text)))

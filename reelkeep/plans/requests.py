@@ -77,11 +77,11 @@ def request_items(requests: DataFrame, *keep: str) -> DataFrame:
     item, an unknown mode or route) have ``shape_ok`` false and null mode.  A
     batch names its mode like the query text does, or by JSON true, false, 1 or 0."""
     read = J.with_documents(requests.select("request_id", "route", "upsert", "body", *keep), "body")
-    body, route = J.Value.of(F.col("_json")), F.col("route")
+    body, route = J.document(), F.col("route")
     flag = body.get("upsert")
     scalar = J.is_string(flag.typed) | J.is_boolean(flag.typed) | flag.is_integer
     read = read.select(
-        "request_id", "route", *keep, "_json", J.is_object(body.typed).alias("_object"), body.items("items").alias("_items"),
+        "request_id", "route", *keep, body.packed().alias("_json"), J.is_object(body.typed).alias("_object"), body.items("items").alias("_items"),
         F.when(F.col("upsert").isNull(), F.lit(True)).otherwise(_mode(F.col("upsert"))).alias("_single"),
         F.when(flag.typed.isNull(), F.lit(True)).when(scalar, _mode(flag.text)).alias("_batch"))
     single_ok = (route == SINGLE_ROUTE) & F.col("_object") & F.col("_single").isNotNull()
