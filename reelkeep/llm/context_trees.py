@@ -4,9 +4,15 @@ A byte is eight binary decisions, and each decision has a context tree: one
 Krichevsky-Trofimov (KT) estimator for every context of the last 0 to ``depth``
 bytes.  A node's weight says how well its own estimate codes the training text
 against the mixture of its longer contexts; mixing along the path weighs all
-depths at once.  Spark counts byte runs over the whole training text; the tree
-made from them has a bounded number of contexts, and rarer ones are represented
-by their shorter contexts.  Scoring then needs one stored value per decision.
+depths at once.
+
+The trees hold every context of the corpus and live in Spark tables.  They are
+worked on in sections of two depths: branches that share their shorter context
+meet in one task, first from the longest contexts up to the root, to weigh the
+nodes, then down again, to mix the estimates.  A branch of two bytes has at most
+2**24 nodes, however large the corpus.  The result is one probability for every
+different byte run (a byte and the bytes before it), which is joined to the texts
+that hold the run.
 """
 
 from __future__ import annotations
@@ -19,11 +25,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.llm.common import stored
+from reelkeep.llm.common import Steps
 from reelkeep.llm.shingles import CHUNK, _word_hashes
 
 END = 0xFF  # never occurs in UTF-8
 END_WORD = 0
+NODES = "node long, zeros double, ones double, mixed double"
+STATES = "node long, settled double, left double, guess double"
 
 
 def byte_runs(data: bytes, depth: int) -> np.ndarray:
@@ -42,25 +50,32 @@ def byte_runs(data: bytes, depth: int) -> np.ndarray:
     return runs
 
 
-def chunks(batch: pd.DataFrame) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Parts of a batch of about a megabyte: first and last row, lower-case texts."""
+class Piece:
+    """Some whole texts of a batch: their byte runs and words, and the text that each belongs to."""
+
+    def __init__(self, texts: list[bytes], first: int, depth: int):
+        self.rows = slice(first, first + len(texts))
+        self.sizes = np.array([len(t) + 1 for t in texts])
+        self.limits = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.run_of, runs = pd.factorize(byte_runs(bytes([END]).join([*texts, b""]), depth))
+        self.runs = runs.view(np.int64)
+        starts, words = _word_hashes(b"\n".join(texts))
+        self.owner = np.searchsorted(self.limits, starts, side="right") - 1
+        self.word_of, words = pd.factorize(words)
+        self.words = words.view(np.int64)
+
+
+def pieces(batch: pd.DataFrame, depth: int) -> Iterator[Piece]:
+    """The texts of a batch in pieces of about ``CHUNK`` bytes."""
     texts, first, size = [], 0, 0
     for row, text in enumerate(batch["text"]):
         texts.append((text or "").encode("utf-8", "replace").lower())
         size += len(texts[-1])
         if size >= CHUNK or row == len(batch) - 1:
-            yield first, row + 1, texts
+            yield Piece(texts, first, depth)
             texts, first, size = [], row + 1, 0
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with their summed counts."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first)
-
-
 def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the KT probability of ``zeros`` and ``ones``."""
     half = np.array([lgamma(i + 0.5) for i in range(4096)])
@@ -69,113 +84,122 @@ def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     def gamma(x: np.ndarray, table: np.ndarray, shift: float) -> np.ndarray:
         y = np.maximum(x + shift, 1.0)
         series = (y - 0.5) * np.log(y) - y + 0.5 * log(2 * np.pi) + 1 / (12 * y)
-        return np.where(x < len(table), table[np.minimum(x, len(table) - 1)], series)
+        return np.where(x < len(table), table[np.minimum(x, len(table) - 1).astype(np.int64)], series)
 
     return gamma(zeros, half, 0.5) + gamma(ones, half, 0.5) - gamma(zeros + ones, whole, 1.0) - log(np.pi)
 
 
-class ContextTrees:
-    """For each of the eight decisions of a byte and each depth, the sorted nodes
-    (context bytes, then the bits decided so far) and the mixed probability of a
-    one, for paths that end at the node."""
-
-    def __init__(self, runs: dict[int, tuple[np.ndarray, np.ndarray]]):
-        """``runs``: per depth, byte runs with that many context bytes and their counts."""
-        self.depth = max(runs)
-        empty = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        counted, longer = [], empty
-        for depth in range(self.depth, -1, -1):
-            # Longer contexts without their first byte, and those that end here.
-            own = runs.get(depth, empty)
-            keys = np.concatenate([longer[0] & self._mask(depth), own[0]])
-            longer = summed(keys, np.concatenate([longer[1], own[1]])) if len(keys) else empty
-            counted.append(longer)
-        counted.reverse()
-        self.nodes = [self._decision(counted, k) for k in range(8)]
-
-    @staticmethod
-    def _mask(depth: int) -> np.uint64:
-        return np.uint64((1 << 8 * (depth + 1)) - 1)
-
-    @staticmethod
-    def _node(runs: np.ndarray, k: int) -> np.ndarray:
-        """The node of decision ``k`` on the way to each run's last byte."""
-        byte = runs & np.uint64(255)
-        return runs - byte | np.uint64(1 << k) | byte >> np.uint64(8 - k)
-
-    def _decision(self, counted: list, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        levels = []
-        for runs, n in counted:
-            node, ones = self._node(runs, k), n * (runs >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64)
-            first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, int)
-            total = np.add.reduceat(n, first) if len(first) else n
-            one = np.add.reduceat(ones, first) if len(first) else n
-            levels.append((node[first], total - one, one))
-        parents = [None] + [np.searchsorted(levels[d - 1][0], levels[d][0] & self._mask(d - 1))
-                            for d in range(1, len(levels))]
-        # Upwards: weigh each node's own estimate against its longer contexts.
-        weights = [np.ones(len(keys)) for keys, _, _ in levels]
-        mixed = kt_log(*levels[-1][1:])
-        for depth in range(self.depth - 1, -1, -1):
-            own = kt_log(*levels[depth][1:])
-            split = np.bincount(parents[depth + 1], mixed, len(own))
-            mixed = np.logaddexp(own, split) - log(2)
-            weights[depth] = np.exp(own - log(2) - mixed)
-        # Downwards: what the shorter contexts have settled, and what is left to settle.
-        tables, settled, left = [], np.zeros(len(levels[0][0])), np.ones(len(levels[0][0]))
-        for depth, (keys, zeros, ones) in enumerate(levels):
-            if depth:
-                settled, left = settled[parents[depth]], left[parents[depth]]
-            estimate = (ones + 0.5) / (zeros + ones + 1)
-            tables.append((keys, (settled + left * estimate).astype(np.float32)))
-            settled, left = settled + left * weights[depth] * estimate, left * (1 - weights[depth])
-        return tables
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each sorted run after the bytes before it."""
-        total = np.zeros(len(runs))
-        for k, tables in enumerate(self.nodes):
-            node = self._node(runs, k)
-            one, unseen = np.full(len(runs), 0.5), np.arange(len(runs))
-            for depth in range(self.depth, -1, -1):
-                keys, values = tables[depth]
-                if len(unseen) and len(keys):
-                    wanted = node[unseen] & self._mask(depth)
-                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                    hit = keys[at] == wanted
-                    one[unseen[hit]] = values[at[hit]]
-                    unseen = unseen[~hit]
-            total += np.log10(np.where(runs >> np.uint64(7 - k) & np.uint64(1), one, 1 - one))
-        return total
-
-
-def learn_trees(texts: DataFrame, depth: int = 5, max_runs: int = 1 << 20) -> ContextTrees:
-    """Context trees from all rows of ``text``; at most ``max_runs`` byte runs are
-    kept for each of the context lengths ``depth``, 3 and 1."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, _, part in chunks(batch):
-                codes, runs = pd.factorize(byte_runs(bytes([END]).join([*part, b""]), depth))
-                yield pd.DataFrame({"run": runs.view(np.int64), "n": np.bincount(codes, minlength=len(runs))})
-
-    left = stored(texts.mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")), "byte-runs")
-    kept = {}
-    for size in sorted({depth, min(depth, 3), min(depth, 1)}, reverse=True):
-        left = left.groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * (size + 1)) - 1)).alias("run")).agg(F.sum("n").alias("n"))
-        # The count of the last run that fits; runs as rare as it stay together.
-        least = left.orderBy(F.desc("n")).offset(max_runs).limit(1).collect()
-        least = least[0]["n"] if least else 0
-        found = left.where(F.col("n") > least).toArrow()
-        kept[size] = (found["run"].to_numpy().view(np.uint64), found["n"].to_numpy())
-        if not least:
-            break
-        left = left.where(F.col("n") <= least)
-    return ContextTrees(kept)
-
-
-def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, max_runs: int = 1 << 20,
-                common_words: int = 1 << 19, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _mask(depth: int) -> int:
+    """Keeps the last byte of a run or node and ``depth`` bytes of its context."""
+    return (1 << 8 * (depth + 1)) - 1
+
+
+class Section:
+    """The part of the trees between two depths.
+
+    A node is its context bytes and, in the last byte, a 1 followed by the bits
+    decided so far.  ``levels`` lists, from the shortest context on, the nodes, their
+    counts, the logarithm of their mixed probability and the place of each node's
+    parent in the level before."""
+
+    def __init__(self, nodes: pd.DataFrame, low: int, high: int):
+        level = [nodes[c].to_numpy() for c in ("node", "zeros", "ones", "mixed")]
+        self.levels = []
+        for depth in range(high - 1, low - 1, -1):
+            keys, parent = np.unique(level[0] & _mask(depth), return_inverse=True)
+            self.levels.append((*level, parent))
+            zeros, ones, longer = (np.bincount(parent, c, len(keys)) for c in level[1:])
+            level = [keys, zeros, ones, np.logaddexp(kt_log(zeros, ones), longer) - log(2)]
+        self.levels.append((*level, None))
+        self.levels.reverse()
+
+    def roots(self) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("node", "zeros", "ones", "mixed"), self.levels[0])))
+
+    def descend(self, states: pd.DataFrame | None) -> pd.DataFrame:
+        """Mix the estimates from the roots down.  A state is what shorter contexts have
+        settled of the probability of a one, the share left to settle and the estimate of
+        the node above, which stands in where training has never been."""
+        keys = self.levels[0][0]
+        if states is None:
+            settled, left, guess = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
+        else:
+            order = np.argsort(states["node"].to_numpy())
+            settled, left, guess = (states[c].to_numpy()[order] for c in ("settled", "left", "guess"))
+        for (_, zeros, ones, mixed, _), (*_, parent) in zip(self.levels, self.levels[1:]):
+            guess = estimates(zeros, ones, guess)
+            weight = np.exp(kt_log(zeros, ones) - log(2) - mixed)
+            settled, left = settled + left * weight * guess, left * (1 - weight)
+            settled, left, guess = settled[parent], left[parent], guess[parent]
+        return pd.DataFrame({"node": self.levels[-1][0], "settled": settled, "left": left, "guess": guess})
+
+
+def estimates(zeros: np.ndarray, ones: np.ndarray, guess: np.ndarray) -> np.ndarray:
+    return np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), guess)
+
+
+def run_nodes(runs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The nodes with the longest contexts on the paths of (run, n) rows; the place
+    of each run's node and its bit, for the eight decisions one after the other."""
+    run, n = runs["run"].to_numpy(), runs["n"].to_numpy()
+    byte = run & 255
+    keys, place = np.unique(np.concatenate([run - byte | 1 << k | byte >> 8 - k for k in range(8)]), return_inverse=True)
+    bits = np.concatenate([byte >> 7 - k & 1 for k in range(8)])
+    ones = np.bincount(place, np.tile(n, 8) * bits, len(keys))
+    zeros = np.bincount(place, np.tile(n, 8), len(keys)) - ones
+    return pd.DataFrame({"node": keys, "zeros": zeros, "ones": ones, "mixed": kt_log(zeros, ones)}), place, bits
+
+
+def run_probabilities(runs: DataFrame, steps: Steps, depth: int = 5, task_rows: int = 1 << 18) -> DataFrame:
+    """log10 probability of the last byte of every run after the bytes before it.
+
+    ``runs`` has each different ``run`` once, with ``n``, its number in the training
+    text.  Runs with 0 get a probability and teach nothing.  A task takes about
+    ``task_rows`` rows, or one branch if that is larger."""
+    cuts = [*range(depth, 0, -2), 0]
+
+    def branches(table: DataFrame, key: str, low: int, rows: int):
+        context = F.shiftright(F.col(key).bitwiseAND(F.lit(_mask(low))), 8)
+        return table.groupBy(F.pmod(F.xxhash64(context), F.lit(1 + rows // task_rows)).alias("branch"))
+
+    def weigh_runs(part: pd.DataFrame) -> pd.DataFrame:
+        return Section(run_nodes(part)[0], cuts[1], depth).roots()
+
+    def weigh(low: int, high: int):
+        return lambda part: Section(part, low, high).roots()
+
+    def mix(low: int, high: int):
+        return lambda part, above: Section(part, low, high).descend(above)
+
+    def last_section(part: pd.DataFrame, states: pd.DataFrame | None) -> pd.DataFrame:
+        nodes, place, bits = run_nodes(part)
+        found = Section(nodes, cuts[1], depth).descend(states)
+        one = found["settled"] + found["left"] * estimates(nodes["zeros"], nodes["ones"], found["guess"])
+        one = one.to_numpy()[place]
+        logs = np.log10(np.where(bits == 1, one, 1 - one)).reshape(8, -1).sum(axis=0)
+        return pd.DataFrame({"run": part["run"], "log10": logs})
+
+    sizes = [runs.count()]
+    if len(cuts) == 2:
+        return branches(runs, "run", 0, 0).applyInPandas(lambda p: last_section(p, None), "run long, log10 double")
+    nodes = [steps.store(branches(runs, "run", cuts[1], sizes[0]).applyInPandas(weigh_runs, NODES), "context-nodes")]
+    for high, low in zip(cuts[1:-2], cuts[2:-1]):
+        sizes.append(nodes[-1].count())
+        weighed = branches(nodes[-1], "node", low, sizes[-1]).applyInPandas(weigh(low, high), NODES)
+        nodes.append(steps.store(weighed, f"context-nodes-{low}"))
+    # The shortest contexts: at most 2**16 nodes of one byte each, or 2**24 of two.
+    states = branches(nodes[-1], "node", 0, 0).applyInPandas(
+        lambda part: Section(part, 0, cuts[-2]).descend(None), STATES)
+    for level in range(len(nodes) - 2, -1, -1):
+        high, low = cuts[level + 1], cuts[level + 2]
+        states = (branches(nodes[level], "node", low, sizes[level + 1])
+                  .cogroup(branches(states, "node", low, sizes[level + 1])).applyInPandas(mix(low, high), STATES))
+    return (branches(runs, "run", cuts[1], sizes[0]).cogroup(branches(states, "node", cuts[1], sizes[0]))
+            .applyInPandas(last_section, "run long, log10 double"))
+
+
+def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes: int = 8 << 20,
+                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score whole texts with context trees and with word frequencies, both learned
     from the rows where ``is_training`` holds.
 
@@ -184,65 +208,71 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, max_runs:
     word frequencies), ``score`` (log10 probability from the context trees, the
     text's end included) and ``bits_per_byte``.
 
+    The texts are dealt into units of about ``unit_bytes``.  A unit asks for each of
+    its byte runs and words once, so what is shuffled stays well below one row a byte.
+
     Null texts count as empty.  Repeated rows are scored once each.  Without
     training rows every binary decision has probability 1/2.  Other columns are
     ignored."""
-    spark = docs.sparkSession
+    steps = Steps(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                        F.monotonically_increasing_id().alias("row"), F.coalesce(is_training, F.lit(False)).alias("learn"))
-    training = texts.where("learn").select("text")
-    trees = spark.sparkContext.broadcast(learn_trees(training, depth, max_runs))
+                        F.coalesce(is_training, F.lit(False)).alias("learn"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    texts = steps.store(texts.withColumn("row", F.monotonically_increasing_id())
+                        .repartition(1 + size // unit_bytes, "row").drop("row")
+                        .withColumn("unit", F.spark_partition_id()), "units")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
         for batch in batches:
-            for _, _, part in chunks(batch):
-                codes, words = pd.factorize(_word_hashes(b"\n".join(part))[1])
-                yield pd.DataFrame({"word": np.append(words.view(np.int64), END_WORD),
-                                    "c": np.append(np.bincount(codes, minlength=len(words)), len(part))})
-
-    vocabulary = stored(training.mapInPandas(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), "words")
-    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    head = vocabulary.orderBy(F.desc("c"), "word").limit(common_words).toArrow().sort_by("word")
-    usual = spark.sparkContext.broadcast((head["word"].to_numpy(), head["c"].to_numpy()))
+            for unit, part in batch.groupby("unit", sort=False):
+                learn = part["learn"].to_numpy(dtype=float)
+                for piece in pieces(part, depth):
+                    mine = learn[piece.rows]
+                    runs = np.bincount(piece.run_of, np.repeat(mine, piece.sizes), len(piece.runs))
+                    words = np.bincount(piece.word_of, mine[piece.owner], len(piece.words))
+                    held += [pd.DataFrame({"unit": unit, "word": False, "key": piece.runs, "n": runs}),
+                             pd.DataFrame({"unit": unit, "word": True, "key": np.append(piece.words, END_WORD),
+                                           "n": np.append(words, mine.sum())})]
+                    rows += len(runs) + len(words)
+                    if rows > 1 << 20:
+                        held = [pd.concat(held).groupby(["unit", "word", "key"], sort=False, as_index=False)["n"].sum()]
+                        rows = len(held[0])
+                        if rows > 1 << 19:
+                            yield held.pop()
+                            rows = 0
+        if held:
+            yield pd.concat(held).groupby(["unit", "word", "key"], sort=False, as_index=False)["n"].sum()
+
+    asked = steps.store(texts.mapInPandas(count, "unit int, word boolean, key long, n double"), "unit-keys")
+    learned = steps.store(asked.groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
+    tokens, kinds = learned.where("word and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.count("*")).first()
     scale = tokens + 0.5 * (kinds + 1)
-    ends = vocabulary.where(F.col("word") == END_WORD).collect()
-    end_count = ends[0]["c"] if ends else 0
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One row per document, and one for each of its words that is not common."""
-        known, counts = usual.value
-        for batch in batches:
-            for first, last, part in chunks(batch):
-                rows = batch["row"].to_numpy()[first:last]
-                sizes = np.array([len(t) + 1 for t in part])
-                limits = np.concatenate([[0], np.cumsum(sizes)])
-                codes, runs = pd.factorize(byte_runs(bytes([END]).join([*part, b""]), depth), sort=True)
-                model = np.add.reduceat(trees.value.log10(runs)[codes], limits[:-1])
-                starts, words = _word_hashes(b"\n".join(part))
-                owner = np.searchsorted(limits, starts, side="right") - 1
-                codes, words = pd.factorize(words.view(np.int64))
-                at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                c = np.where(known[at] == words, counts[at], 0) if len(known) else np.zeros(len(words), dtype=np.int64)
-                c = c[codes]
-                common = c > 0
-                base = np.bincount(owner, np.where(common, np.log10((c + 0.5) / scale), 0), len(part))
-                yield pd.DataFrame({
-                    "row": rows, "id": batch["id"].iloc[first:last].to_numpy(), "word": -rows - 1, "n": 0,
-                    "n_tokens": np.bincount(owner, minlength=len(part)) + 1, "n_bytes": sizes,
-                    "n_known": np.bincount(owner, common, len(part)).astype(np.int64) + int(end_count > 0),
-                    "base": base + log10((end_count + 0.5) / scale), "score": model})
-                rare = pd.DataFrame({"row": rows[owner[~common]], "word": words[codes[~common]]}).value_counts(sort=False)
-                rare = rare.reset_index(name="n").assign(id=None, n_tokens=0, n_bytes=0, n_known=0, base=0.0, score=0.0)
-                yield rare
-
-    schema = f"row long, id {id_type}, word long, n long, n_tokens long, n_bytes long, n_known long, base double, score double"
-    parts = texts.select("row", "id", "text").mapInPandas(score, schema)
-    c = F.coalesce("c", F.lit(0))
-    return (parts.join(vocabulary, "word", "left")
-            .withColumn("base", F.col("base") + F.col("n") * F.log10((c + 0.5) / scale))
-            .withColumn("n_known", F.col("n_known") + F.when((c > 0) & (F.col("n") > 0), F.col("n")).otherwise(0))
-            .groupBy("row").agg(F.max("id").alias(id_column), F.sum("n_tokens").alias("n_tokens"),
-                                F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                                F.sum("base").alias("base_score"), F.sum("score").alias("score"),
-                                (-F.sum("score") / log10(2) / F.sum("n_bytes")).alias("bits_per_byte")).drop("row"))
+    model = run_probabilities(learned.where("not word").select(F.col("key").alias("run"), "n"), steps, depth)
+    known = model.select(F.lit(False).alias("word"), F.col("run").alias("key"), F.col("log10").alias("value")).union(
+        learned.where("word").select("word", "key", "n"))
+    answers = asked.select("unit", "word", "key").join(known, ["word", "key"])
+
+    def score(part: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        values = values.sort_values("key")
+        words = values["word"].to_numpy()
+        keys, value = values["key"].to_numpy(), values["value"].to_numpy()
+        run_keys, logs, word_keys, counts = keys[~words], value[~words], keys[words], value[words]
+        end = counts[np.searchsorted(word_keys, END_WORD)]
+        found = []
+        for piece in pieces(part, depth):
+            per_byte = logs[np.searchsorted(run_keys, piece.runs)][piece.run_of]
+            c = counts[np.searchsorted(word_keys, piece.words)][piece.word_of]
+            texts = len(piece.sizes)
+            found.append(pd.DataFrame({
+                "id": part["id"].iloc[piece.rows].to_numpy(), "n_tokens": np.bincount(piece.owner, minlength=texts) + 1,
+                "n_known": np.bincount(piece.owner, c > 0, texts).astype(np.int64) + int(end > 0),
+                "base_score": np.bincount(piece.owner, np.log10((c + 0.5) / scale), texts) + log10((end + 0.5) / scale),
+                "score": np.add.reduceat(per_byte, piece.limits[:-1]), "n_bytes": piece.sizes}))
+        return pd.concat(found)
+
+    schema = f"id {id_type}, n_tokens long, n_known long, base_score double, score double, n_bytes long"
+    scored = texts.select("unit", "id", "text").groupBy("unit").cogroup(answers.groupBy("unit")).applyInPandas(score, schema)
+    return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score", (-F.col("score") / log10(2) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -2,15 +2,19 @@
 
 All texts and pages are made up for the tests."""
 
+import functools
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from reelkeep.llm import (context_trees, decontamination, licences, main_text, near_duplicates, nearest, packing,
                           repeats, sharding, stages, toxicity)
+from reelkeep.llm.common import Steps
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, row int"
 ODD = [(900, None, None, None, "x", 1), (901, "", "en", "a", None, None), (902, " \n\t ", "en", None, "x", 1),
@@ -154,15 +158,80 @@ def test_repeats(docs, rows, nothing):
     assert repeats.cut_repeats(nothing).count() == 0
 
 
-def test_scores(docs, rows, nothing):
-    got = context_trees.score_texts(docs, docs["doc_id"] % 5 != 1).toPandas()
+def plain_tree_score(training, text, depth):
+    """log10 probability of a text by context-tree weighting, written as the definition reads."""
+    def decisions(data):
+        data = [*data.encode().lower(), 255]
+        for i, byte in enumerate(data):
+            before = tuple(data[i - k] if i >= k else 0 for k in range(1, depth + 1))
+            for k in range(8):
+                yield before, (k, byte >> 8 - k), byte >> 7 - k & 1
+
+    counts = {}
+    for data in training:
+        for before, place, bit in decisions(data):
+            for size in range(depth + 1):
+                counts.setdefault((place, before[:size]), [0, 0])[bit] += 1
+
+    def own(node):
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    children = {}
+    for place, context in counts:
+        if context:
+            children.setdefault((place, context[:-1]), []).append((place, context))
+
+    @functools.cache
+    def mixed(node):
+        if len(node[1]) == depth:
+            return own(node)
+        return np.logaddexp(own(node), sum(mixed(c) for c in children[node])) - math.log(2)
+
+    def one(place, before, size=0):
+        node = (place, before[:size])
+        if node not in counts:
+            return None if size else 0.5
+        estimate = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+        longer = one(place, before, size + 1) if size < depth else None
+        if longer is None:
+            return estimate
+        weight = math.exp(own(node) - math.log(2) - mixed(node))
+        return weight * estimate + (1 - weight) * longer
+
+    return sum(math.log10(p if bit else 1 - p) for before, place, bit in decisions(text) for p in [one(place, before)])
+
+
+@pytest.mark.parametrize("depth", [2, 5])
+def test_scores(docs, rows, nothing, depth):
+    got = context_trees.score_texts(docs, docs["doc_id"] % 5 != 1, depth, unit_bytes=3000).toPandas()
     assert len(got) == len(rows) and (got.score < 0).all() and (got.base_score < 0).all()
+    training = [r[1] or "" for r in rows if r[0] is not None and r[0] % 5 != 1]
+    known = Counter(w for t in training for w in [*t.lower().split(), None])
+    scale = known.total() + 0.5 * (len(known) + 1)
+    assert set(got.train_tokens) == {known.total()}
+    found = got.set_index("doc_id")
+    for doc_id in (1, 2, 6, 61, 900, 901, 902, 903):
+        text = next(r[1] for r in rows if r[0] == doc_id) or ""
+        tokens, row = [*text.lower().split(), None], found.loc[doc_id]
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(w in known for w in tokens))
+        assert row.base_score == pytest.approx(sum(math.log10((known[w] + 0.5) / scale) for w in tokens))
+        assert row.score == pytest.approx(plain_tree_score(tuple(training), text, depth), rel=1e-6)
     assert context_trees.score_texts(nothing, nothing["doc_id"] > 0).count() == 0
-    # The probabilities of all bytes after one context add up to 1.
-    runs = context_trees.byte_runs(b"abracadabra\xff", 2)
-    trees = context_trees.ContextTrees({2: context_trees.summed(runs, np.ones(len(runs), dtype=np.int64))})
-    after = np.array([ord("a") << 16 | ord("b") << 8 | b for b in range(256)], dtype=np.uint64)
-    assert abs((10 ** trees.log10(after)).sum() - 1) < 1e-5
+
+
+def test_scores_without_training(docs):
+    got = context_trees.score_texts(docs, docs["doc_id"] < 0).toPandas()
+    assert np.allclose(got.bits_per_byte, 8) and (got.n_known == 0).all()
+
+
+def test_probabilities_after_a_context_add_up(spark):
+    runs = context_trees.byte_runs(b"abracadabra\xff", 3).astype(np.int64)
+    seen = Counter(int(r) for r in runs)
+    after = [ord("r") << 24 | ord("a") << 16 | ord("b") << 8 | b for b in range(256)]
+    table = spark.createDataFrame([(r, float(seen[r])) for r in {*seen, *after}], "run long, n double")
+    found = {r["run"]: r["log10"] for r in context_trees.run_probabilities(table, Steps(spark), 3, task_rows=50).collect()}
+    assert len(found) == len({*seen, *after}) and abs(sum(10 ** found[r] for r in after) - 1) < 1e-9
 
 
 def test_toxicity(spark, docs, nothing):
