@@ -76,6 +76,36 @@ def pieces(batch: pd.DataFrame, depth: int) -> Iterator[Piece]:
             texts, first, size = [], row + 1, 0
 
 
+class KeyCounts:
+    """Keys with their counts, added up whenever they have doubled."""
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.rows, self.limit = 0, 1 << 20
+
+    def __len__(self) -> int:
+        return self.rows
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((keys, counts))
+        self.rows += len(keys)
+        if self.rows > self.limit:
+            self.merge()
+            self.limit = max(1 << 20, 2 * self.rows)
+
+    def merge(self) -> None:
+        place, keys = pd.factorize(np.concatenate([k for k, _ in self.parts]))
+        self.parts = [(keys, np.bincount(place, np.concatenate([n for _, n in self.parts]), len(keys)))]
+        self.rows = len(keys)
+
+    def take(self, unit: int, word: bool) -> pd.DataFrame:
+        """All counts so far as rows of one unit; nothing is left here."""
+        self.merge()
+        (keys, counts), = self.parts
+        self.__init__()
+        return pd.DataFrame({"unit": unit, "word": word, "key": keys, "n": counts})
+
+
 def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the KT probability of ``zeros`` and ``ones``."""
     half = np.array([lgamma(i + 0.5) for i in range(4096)])
@@ -198,8 +228,8 @@ def run_probabilities(runs: DataFrame, steps: Steps, depth: int = 5, task_rows:
             .applyInPandas(last_section, "run long, log10 double"))
 
 
-def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes: int = 8 << 20,
-                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes: int = 32 << 20,
+                most_keys: int = 1 << 23, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score whole texts with context trees and with word frequencies, both learned
     from the rows where ``is_training`` holds.
 
@@ -209,7 +239,8 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
     text's end included) and ``bits_per_byte``.
 
     The texts are dealt into units of about ``unit_bytes``.  A unit asks for each of
-    its byte runs and words once, so what is shuffled stays well below one row a byte.
+    its byte runs and words once (again after ``most_keys`` of them), so what is shuffled
+    stays well below one row a byte.
 
     Null texts count as empty.  Repeated rows are scored once each.  Without
     training rows every binary decision has probability 1/2.  Other columns are
@@ -224,26 +255,19 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
                         .withColumn("unit", F.spark_partition_id()), "units")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, rows = [], 0
+        unit, runs, words = None, KeyCounts(), KeyCounts()
         for batch in batches:
-            for unit, part in batch.groupby("unit", sort=False):
+            for at, part in batch.groupby("unit", sort=False):
                 learn = part["learn"].to_numpy(dtype=float)
                 for piece in pieces(part, depth):
+                    if at != unit or len(runs) + len(words) > most_keys:
+                        yield from (kind.take(unit, kind is words) for kind in (runs, words) if len(kind))
+                        unit = at
                     mine = learn[piece.rows]
-                    runs = np.bincount(piece.run_of, np.repeat(mine, piece.sizes), len(piece.runs))
-                    words = np.bincount(piece.word_of, mine[piece.owner], len(piece.words))
-                    held += [pd.DataFrame({"unit": unit, "word": False, "key": piece.runs, "n": runs}),
-                             pd.DataFrame({"unit": unit, "word": True, "key": np.append(piece.words, END_WORD),
-                                           "n": np.append(words, mine.sum())})]
-                    rows += len(runs) + len(words)
-                    if rows > 1 << 20:
-                        held = [pd.concat(held).groupby(["unit", "word", "key"], sort=False, as_index=False)["n"].sum()]
-                        rows = len(held[0])
-                        if rows > 1 << 19:
-                            yield held.pop()
-                            rows = 0
-        if held:
-            yield pd.concat(held).groupby(["unit", "word", "key"], sort=False, as_index=False)["n"].sum()
+                    runs.add(piece.runs, np.bincount(piece.run_of, np.repeat(mine, piece.sizes), len(piece.runs)))
+                    words.add(np.append(piece.words, END_WORD),
+                              np.append(np.bincount(piece.word_of, mine[piece.owner], len(piece.words)), mine.sum()))
+        yield from (kind.take(unit, kind is words) for kind in (runs, words) if len(kind))
 
     asked = steps.store(texts.mapInPandas(count, "unit int, word boolean, key long, n double"), "unit-keys")
     learned = steps.store(asked.groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
@@ -252,7 +276,8 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
     model = run_probabilities(learned.where("not word").select(F.col("key").alias("run"), "n"), steps, depth)
     known = model.select(F.lit(False).alias("word"), F.col("run").alias("key"), F.col("log10").alias("value")).union(
         learned.where("word").select("word", "key", "n"))
-    answers = asked.select("unit", "word", "key").join(known, ["word", "key"])
+    answers = steps.store(asked.select("unit", "word", "key").join(known, ["word", "key"]), "unit-answers")
+    steps.remove(*(name for name in list(steps.paths) if name not in ("units", "unit-answers")))
 
     def score(part: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         values = values.sort_values("key")

@@ -204,7 +204,7 @@ def plain_tree_score(training, text, depth):
 
 @pytest.mark.parametrize("depth", [2, 5])
 def test_scores(docs, rows, nothing, depth):
-    got = context_trees.score_texts(docs, docs["doc_id"] % 5 != 1, depth, unit_bytes=3000).toPandas()
+    got = context_trees.score_texts(docs, docs["doc_id"] % 5 != 1, depth, unit_bytes=3000, most_keys=900).toPandas()
     assert len(got) == len(rows) and (got.score < 0).all() and (got.base_score < 0).all()
     training = [r[1] or "" for r in rows if r[0] is not None and r[0] % 5 != 1]
     known = Counter(w for t in training for w in [*t.lower().split(), None])
