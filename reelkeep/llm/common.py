@@ -29,9 +29,9 @@ class Steps:
         self.spark = spark
         self.paths: dict[str, str] = {}
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
         path = self.paths[name] = new_folder(self.spark, name)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -26,27 +26,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.llm.common import Steps
-from reelkeep.llm.shingles import CHUNK, _word_hashes
+from reelkeep.llm.shingles import _word_hashes
 
 END = 0xFF  # never occurs in UTF-8
 END_WORD = 0
+PIECE = 1 << 20
 NODES = "node long, zeros double, ones double, mixed double"
 STATES = "node long, settled double, left double, guess double"
 
 
+def _mask(depth: int) -> int:
+    """Keeps the last byte of a run or node and ``depth`` bytes of its context."""
+    return (1 << 8 * (depth + 1)) - 1
+
+
 def byte_runs(data: bytes, depth: int) -> np.ndarray:
     """Every byte of lower-cased texts joined by END with the ``depth`` bytes before
     it, as one number; nothing before a text's start counts as zeros."""
-    raw = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
-    ends = raw == END
-    runs, fresh = raw.copy(), np.zeros(len(raw), dtype=bool)
-    for k in range(1, depth + 1):
-        # ``fresh`` marks bytes whose text starts less than k bytes before them.
-        fresh[k:] |= ends[:len(raw) - k]
-        fresh[:k] = True
-        before = np.zeros_like(raw)
-        before[k:] = raw[:len(raw) - k]
-        runs |= np.where(fresh, np.uint64(0), before) << np.uint64(8 * k)
+    padded = bytes(7) + data
+    runs = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64) & np.uint64(_mask(depth))
+    starts = np.append(0, np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == END) + 1)
+    for k in range(depth):
+        runs[starts[starts + k < len(data)] + k] &= np.uint64(_mask(k))
     return runs
 
 
@@ -66,12 +67,12 @@ class Piece:
 
 
 def pieces(batch: pd.DataFrame, depth: int) -> Iterator[Piece]:
-    """The texts of a batch in pieces of about ``CHUNK`` bytes."""
+    """The texts of a batch in pieces of about ``PIECE`` bytes."""
     texts, first, size = [], 0, 0
     for row, text in enumerate(batch["text"]):
         texts.append((text or "").encode("utf-8", "replace").lower())
         size += len(texts[-1])
-        if size >= CHUNK or row == len(batch) - 1:
+        if size >= PIECE or row == len(batch) - 1:
             yield Piece(texts, first, depth)
             texts, first, size = [], row + 1, 0
 
@@ -119,11 +120,6 @@ def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return gamma(zeros, half, 0.5) + gamma(ones, half, 0.5) - gamma(zeros + ones, whole, 1.0) - log(np.pi)
 
 
-def _mask(depth: int) -> int:
-    """Keeps the last byte of a run or node and ``depth`` bytes of its context."""
-    return (1 << 8 * (depth + 1)) - 1
-
-
 class Section:
     """The part of the trees between two depths.
 
@@ -252,7 +248,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     texts = steps.store(texts.withColumn("row", F.monotonically_increasing_id())
                         .repartition(1 + size // unit_bytes, "row").drop("row")
-                        .withColumn("unit", F.spark_partition_id()), "units")
+                        .withColumn("unit", F.spark_partition_id()), "units", "zstd")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unit, runs, words = None, KeyCounts(), KeyCounts()
@@ -269,26 +265,25 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
                               np.append(np.bincount(piece.word_of, mine[piece.owner], len(piece.words)), mine.sum()))
         yield from (kind.take(unit, kind is words) for kind in (runs, words) if len(kind))
 
-    asked = steps.store(texts.mapInPandas(count, "unit int, word boolean, key long, n double"), "unit-keys")
+    asked = steps.store(texts.mapInPandas(count, "unit int, word boolean, key long, n double"), "unit-keys", "zstd")
     learned = steps.store(asked.groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
     tokens, kinds = learned.where("word and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.count("*")).first()
     scale = tokens + 0.5 * (kinds + 1)
     model = run_probabilities(learned.where("not word").select(F.col("key").alias("run"), "n"), steps, depth)
     known = model.select(F.lit(False).alias("word"), F.col("run").alias("key"), F.col("log10").alias("value")).union(
         learned.where("word").select("word", "key", "n"))
-    answers = steps.store(asked.select("unit", "word", "key").join(known, ["word", "key"]), "unit-answers")
+    answers = steps.store(asked.select("unit", "word", "key").join(known, ["word", "key"]), "unit-answers", "zstd")
     steps.remove(*(name for name in list(steps.paths) if name not in ("units", "unit-answers")))
 
     def score(part: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        values = values.sort_values("key")
         words = values["word"].to_numpy()
-        keys, value = values["key"].to_numpy(), values["value"].to_numpy()
-        run_keys, logs, word_keys, counts = keys[~words], value[~words], keys[words], value[words]
-        end = counts[np.searchsorted(word_keys, END_WORD)]
+        runs, words = (values[kind].drop_duplicates("key").set_index("key")["value"] for kind in (~words, words))
+        logs, counts = runs.to_numpy(), words.to_numpy()
+        end = words[END_WORD]
         found = []
         for piece in pieces(part, depth):
-            per_byte = logs[np.searchsorted(run_keys, piece.runs)][piece.run_of]
-            c = counts[np.searchsorted(word_keys, piece.words)][piece.word_of]
+            per_byte = logs[runs.index.get_indexer(piece.runs)][piece.run_of]
+            c = counts[words.index.get_indexer(piece.words)][piece.word_of]
             texts = len(piece.sizes)
             found.append(pd.DataFrame({
                 "id": part["id"].iloc[piece.rows].to_numpy(), "n_tokens": np.bincount(piece.owner, minlength=texts) + 1,

@@ -313,6 +313,33 @@ def test_main_text(spark):
     assert got == {1: "A & B\nOne two three\nFour", 2: "", 3: "Plain text"} | {10 + i: f"Own text {i}" for i in range(8)}
 
 
+def test_names_inside_an_article(spark):
+    page = ('<article><div class="entry-header"><h1>Title</h1></div><section id="related-work"><p>Others</p></section>'
+            '<p class="social-policy">Pensions <span class="ad">Buy <span>now</span></span> rise</p>'
+            '<div class="signup-box"><p>Join us</p></div><div class="comments"><p>First!</p></div></article>')
+    cards = ('<article><p>See this</p></article><article><p>And that</p></article>'
+             '<div><p>The text of this page is longer than its previews.</p></div>')
+    made = spark.createDataFrame([(1, None, page, 1), (2, None, cards, 1), (2, None, cards, 1), (3, None, "<p>a</p>" * 50_000, 1)],
+                                 "page_id long, url string, html string, row int")
+    got = sorted((r["page_id"], r["text"]) for r in main_text.extract_main_text(made).collect())
+    longer = (2, "The text of this page is longer than its previews.")
+    assert got == [(1, "Title\nOthers\nPensions rise"), longer, longer, (3, "\n".join("a" * 50_000))]
+    assert main_text.extract_main_text(made.limit(0)).count() == 0
+
+
+def test_recurring_boxes_inside_articles(spark):
+    """A box without a telling name goes if different articles hold it, not if versions of one article do."""
+    box, own = "<div class='x1'><p>Read our app</p></div>", "<div><p>Own words</p></div>"
+    made = [(i, f"http://a.example/{i}", f"<article><h1>Title {i}</h1><p>Yes.</p>{box}<p>Text {i}</p></article>") for i in range(6)]
+    made += [(10 + i, f"http://a.example/v{i}", f"<article><h1>Same</h1>{own}<p>Version {i}</p></article>") for i in range(6)]
+    # Many pages of the host without the box: their number does not protect it.
+    made += [(100 + i, f"http://a.example/o{i}", f"<article><h1>Other {i}</h1></article>") for i in range(60)]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(
+        spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"Title {i}\nYes.\nText {i}" for i in range(6)} | {100 + i: f"Other {i}" for i in range(60)}
+                   | {10 + i: f"Same\nOwn words\nVersion {i}" for i in range(6)})
+
+
 def test_near_duplicate_stage_keeps_every_text(spark, docs, rows):
     """Repeated ids, missing ids and clashing column names lose no text."""
     long = words(random.Random(9), 80)
