@@ -22,10 +22,11 @@ from math import lgamma, log, log10
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.llm.common import Steps
+from reelkeep.llm.common import Steps, text_bytes
 from reelkeep.llm.shingles import _word_hashes
 
 END = 0xFF  # never occurs in UTF-8
@@ -66,13 +67,14 @@ class Piece:
         self.words = words.view(np.int64)
 
 
-def pieces(batch: pd.DataFrame, depth: int) -> Iterator[Piece]:
-    """The texts of a batch in pieces of about ``PIECE`` bytes."""
+def pieces(column: pa.Array | pa.ChunkedArray, depth: int) -> Iterator[Piece]:
+    """The UTF-8 texts of a column in pieces of about ``PIECE`` bytes, so that a task
+    never holds all of them as Python objects."""
     texts, first, size = [], 0, 0
-    for row, text in enumerate(batch["text"]):
-        texts.append((text or "").encode("utf-8", "replace").lower())
+    for row, text in enumerate(column):
+        texts.append(text.as_py().lower())
         size += len(texts[-1])
-        if size >= PIECE or row == len(batch) - 1:
+        if size >= PIECE or row == len(column) - 1:
             yield Piece(texts, first, depth)
             texts, first, size = [], row + 1, 0
 
@@ -99,12 +101,13 @@ class KeyCounts:
         self.parts = [(keys, np.bincount(place, np.concatenate([n for _, n in self.parts]), len(keys)))]
         self.rows = len(keys)
 
-    def take(self, unit: int, word: bool) -> pd.DataFrame:
+    def take(self, unit: int, word: bool) -> pa.RecordBatch:
         """All counts so far as rows of one unit; nothing is left here."""
         self.merge()
         (keys, counts), = self.parts
         self.__init__()
-        return pd.DataFrame({"unit": unit, "word": word, "key": keys, "n": counts})
+        return pa.record_batch({"unit": np.full(len(keys), unit, np.int32), "word": np.full(len(keys), word),
+                                "key": keys, "n": counts})
 
 
 def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -243,19 +246,22 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
     ignored."""
     steps = Steps(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+    texts = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"),
                         F.coalesce(is_training, F.lit(False)).alias("learn"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     texts = steps.store(texts.withColumn("row", F.monotonically_increasing_id())
                         .repartition(1 + size // unit_bytes, "row").drop("row")
                         .withColumn("unit", F.spark_partition_id()), "units", "zstd")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, runs, words = None, KeyCounts(), KeyCounts()
         for batch in batches:
-            for at, part in batch.groupby("unit", sort=False):
-                learn = part["learn"].to_numpy(dtype=float)
-                for piece in pieces(part, depth):
+            units = batch["unit"].to_numpy()
+            turns = np.flatnonzero(np.diff(units)) + 1
+            for first, last in zip([0, *turns], [*turns, len(units)]):
+                part, at = batch.slice(first, last - first), int(units[first])
+                learn = part["learn"].to_numpy(zero_copy_only=False).astype(float)
+                for piece in pieces(part["text"], depth):
                     if at != unit or len(runs) + len(words) > most_keys:
                         yield from (kind.take(unit, kind is words) for kind in (runs, words) if len(kind))
                         unit = at
@@ -265,7 +271,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
                               np.append(np.bincount(piece.word_of, mine[piece.owner], len(piece.words)), mine.sum()))
         yield from (kind.take(unit, kind is words) for kind in (runs, words) if len(kind))
 
-    asked = steps.store(texts.mapInPandas(count, "unit int, word boolean, key long, n double"), "unit-keys", "zstd")
+    asked = steps.store(texts.mapInArrow(count, "unit int, word boolean, key long, n double"), "unit-keys", "zstd")
     learned = steps.store(asked.groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
     tokens, kinds = learned.where("word and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.count("*")).first()
     scale = tokens + 0.5 * (kinds + 1)
@@ -275,24 +281,26 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
     answers = steps.store(asked.select("unit", "word", "key").join(known, ["word", "key"]), "unit-answers", "zstd")
     steps.remove(*(name for name in list(steps.paths) if name not in ("units", "unit-answers")))
 
-    def score(part: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        words = values["word"].to_numpy()
-        runs, words = (values[kind].drop_duplicates("key").set_index("key")["value"] for kind in (~words, words))
-        logs, counts = runs.to_numpy(), words.to_numpy()
-        end = words[END_WORD]
-        found = []
-        for piece in pieces(part, depth):
+    def score(part: pa.Table, values: pa.Table) -> pa.Table:
+        word, keys, found = (values[c].to_numpy() for c in ("word", "key", "value"))
+        runs, words = (pd.Series(found[kind], keys[kind]) for kind in (~word, word))
+        # A key can be asked for twice.
+        runs, words = runs[~runs.index.duplicated()], words[~words.index.duplicated()]
+        logs, counts, end = runs.to_numpy(), words.to_numpy(), words[END_WORD]
+        columns = []
+        for piece in pieces(part["text"], depth):
             per_byte = logs[runs.index.get_indexer(piece.runs)][piece.run_of]
             c = counts[words.index.get_indexer(piece.words)][piece.word_of]
             texts = len(piece.sizes)
-            found.append(pd.DataFrame({
-                "id": part["id"].iloc[piece.rows].to_numpy(), "n_tokens": np.bincount(piece.owner, minlength=texts) + 1,
-                "n_known": np.bincount(piece.owner, c > 0, texts).astype(np.int64) + int(end > 0),
-                "base_score": np.bincount(piece.owner, np.log10((c + 0.5) / scale), texts) + log10((end + 0.5) / scale),
-                "score": np.add.reduceat(per_byte, piece.limits[:-1]), "n_bytes": piece.sizes}))
-        return pd.concat(found)
+            columns.append((
+                np.bincount(piece.owner, minlength=texts) + 1,
+                np.bincount(piece.owner, c > 0, texts).astype(np.int64) + int(end > 0),
+                np.bincount(piece.owner, np.log10((c + 0.5) / scale), texts) + log10((end + 0.5) / scale),
+                np.add.reduceat(per_byte, piece.limits[:-1]), piece.sizes))
+        names = ("n_tokens", "n_known", "base_score", "score", "n_bytes")
+        return pa.table({"id": part["id"]} | {n: np.concatenate(c) for n, c in zip(names, zip(*columns))})
 
     schema = f"id {id_type}, n_tokens long, n_known long, base_score double, score double, n_bytes long"
-    scored = texts.select("unit", "id", "text").groupBy("unit").cogroup(answers.groupBy("unit")).applyInPandas(score, schema)
+    scored = texts.select("unit", "id", "text").groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(score, schema)
     return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score", (-F.col("score") / log10(2) / F.col("n_bytes")).alias("bits_per_byte"))
