@@ -249,9 +249,10 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 5, unit_bytes
     texts = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"),
                         F.coalesce(is_training, F.lit(False)).alias("learn"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    texts = steps.store(texts.withColumn("row", F.monotonically_increasing_id())
-                        .repartition(1 + size // unit_bytes, "row").drop("row")
-                        .withColumn("unit", F.spark_partition_id()), "units", "zstd")
+    units = 1 + size // unit_bytes
+    unit = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(units)).cast("int")
+    # Sorted, so that a task meets each of its units once.
+    texts = steps.store(texts.withColumn("unit", unit).repartition(units, "unit").sortWithinPartitions("unit"), "units", "zstd")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, runs, words = None, KeyCounts(), KeyCounts()
