@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.operators.constraints import INVALID, judge
 from reelkeep.plans.catalog import CANDIDATES, judged_candidates, new_rows
-from reelkeep.sources.tables import append_table, read_table_or_empty
+from reelkeep.sources.tables import append_table, read_table, table_exists
 from reelkeep.specs import TABLES
 
 
@@ -41,5 +41,5 @@ def strict_load(spark: SparkSession, name: str, feeds: Mapping[str, DataFrame],
 
     Orphans and repeated keys are left out as in a usual load and fail nothing."""
     check_table(name, feeds, parents)
-    stored = read_table_or_empty(spark, warehouse, name)
+    stored = read_table(spark, warehouse, name) if table_exists(spark, warehouse, name) else None
     append_table(new_rows(judged_candidates(name, feeds, parents), TABLES[name], stored), warehouse, name)

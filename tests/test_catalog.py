@@ -87,8 +87,10 @@ def test_second_load_inserts_nothing(spark, scratch):
     feeds = _feeds(spark, title_feed=[(1, "t1", "movie", "A", "A", "0", "\\N", "\\N", "\\N", "x,y")],
                    name_feed=[(1, "n1", "P", "\\N", "\\N", "actor", "t1,t9")],
                    crew_feed=[(1, "t1", "n1", "n1,n2")])
-    catalog.load_catalog(spark, feeds, scratch)
+    first = catalog.load_catalog(spark, feeds, scratch)
+    files = {name: first.table(name).inputFiles() for name in first.tables}
     again = catalog.load_catalog(spark, feeds, scratch)
+    assert {name: again.table(name).inputFiles() for name in again.tables} == files
     assert {r["inserted"] for r in again.report().collect()} == {0}
     report = {r["table_name"]: r for r in again.report().collect()}
     assert report["name_known_for"]["rows"] == 1 and report["crew_writers"]["rows"] == 1

@@ -36,6 +36,20 @@ def test_principals_load_plan(spark, data_root):
     assert "FileScan parquet [tconst#" in plan or "FileScan parquet [tconst" in plan
 
 
+def test_full_credits_are_exchanged_once(spark, data_root):
+    feeds = Feeds(spark, os.path.join(data_root, "sf0.001"))
+    run = catalog.load_catalog(spark, feeds, tempfile.mkdtemp(prefix="reelkeep-test-"), ["principals"], with_parents=True)
+    spec, limit = TABLES["principals"], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = catalog.first_lines(run.judged("principals"), spec)
+        plan = _plan(catalog.rows_of_lines(catalog.CANDIDATES["principals"](feeds), first, spec))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One exchange of keys and lines, one of full rows.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_request_apply_plan(spark, data_root):
     reqs = spark.read.parquet(os.path.join(data_root, "sf0.001", "write_requests.parquet"))
     people = spark.createDataFrame([], "nconst string, primaryname string, birthyear smallint, deathyear smallint")
