@@ -50,6 +50,20 @@ def test_full_credits_are_exchanged_once(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_lookups_of_few_keys_exchange_no_credits(spark, data_root):
+    feeds = Feeds(spark, os.path.join(data_root, "sf0.001"))
+    run = catalog.load_catalog(spark, feeds, tempfile.mkdtemp(prefix="reelkeep-test-"), ["principals"], with_parents=True)
+    absent = {name: catalog.absent_keys(run.table(name), name, ["principals"], feeds).localCheckpoint()
+              for name in ("title_basics", "name_basics")}
+    judged = catalog.judged_candidates("principals", feeds, absent, absent=True)
+    assert _plan(judged).count("Exchange hashpartitioning") == 0
+    assert not judged.select("line_no", "_status").exceptAll(run.judged("principals").select("line_no", "_status")).count()
+    unsettled = catalog.unsettled_keys(run.judged("principals"), TABLES["principals"]).localCheckpoint()
+    plan = _plan(catalog.settled_rows(feeds, unsettled, TABLES["principals"]))
+    # Only the lines of repeated keys are exchanged, to be ranked.
+    assert plan.count("Exchange hashpartitioning") <= 1
+
+
 def test_request_apply_plan(spark, data_root):
     reqs = spark.read.parquet(os.path.join(data_root, "sf0.001", "write_requests.parquet"))
     people = spark.createDataFrame([], "nconst string, primaryname string, birthyear smallint, deathyear smallint")
