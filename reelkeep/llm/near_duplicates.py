@@ -6,9 +6,11 @@ densification).  Bands of the signature are bucket keys, as many and as long as
 the threshold needs.  Texts with equal shingle sets are one class and enter the
 buckets once.  In each bucket, the member that shares most buckets with others is
 the centre of a star, whose edges are tested first; they join most groups with few
-tests.  Then all pairs of a bucket that are still in different groups are tested,
-since two texts can be alike where neither is like the centre.  Every test is made
-on the full shingle sets, and links are joined to components.
+tests.  Two texts can be alike where neither is like the centre.  So texts of buckets
+that still hold different groups are compared once more, but only where they share
+one of their rarest shingles: alike texts always do, and texts over one template
+that differ in the rest do not.  Every test is made on the full shingle sets, and
+links are joined to components.
 """
 
 from __future__ import annotations
@@ -67,8 +69,8 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
 
 
 def shared_buckets(members: DataFrame, steps: Steps) -> DataFrame:
-    """Places (``key``, ``id``, ``n``, ``size``) of (``id``, ``n``, ``keys``) in buckets of two or more."""
-    places = members.select("id", "n", F.explode("keys").alias("key"))
+    """Places (``key``, ``id``, ``size``) of (``id``, ``keys``) in buckets of two or more."""
+    places = members.select("id", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return steps.store(places.join(shared, "key"), "buckets")
 
@@ -82,17 +84,51 @@ def star_edges(places: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
-def open_pairs(places: DataFrame, components: DataFrame, tested: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """Untested pairs (``a`` < ``b``) of a bucket whose members are in different components.
-    Sets whose sizes alone keep them under the threshold are no pair."""
-    grouped = places.join(components, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+def open_texts(places: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts in buckets whose members are in different components: ``id``, ``group``
+    (its component) and ``size`` (texts of that component in such buckets)."""
+    grouped = places.join(components, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    grouped = steps.store(grouped.join(mixed, "key", "left_semi"), "mixed-buckets")
-    left, right = (grouped.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("group").alias(f"group_{x}"))
-                   for x in "ab")
-    return (left.join(right, "key").where("a < b and group_a != group_b")
-            .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b"))
-            .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
+    texts = grouped.join(mixed, "key", "left_semi").select("id", "group").distinct()
+    return texts.join(texts.groupBy("group").agg(F.count("*").alias("size")), "group")
+
+
+def rare_shingles(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a text can meet one of another group that is alike.
+
+    In a fixed order of all shingles, the first one that two texts share has at least as
+    many shingles of both from there on as they have in common.  So only the first few of
+    a text count.  Those found in one group alone come first and meet nothing; then come
+    rare ones.  Each row has the number of such shingles from there on, ``rest``, and
+    whether the text is outside the shingle's largest group, ``minor``."""
+    own = sets.join(texts, "id").select("id", "group", "size", F.size("found").alias("n"), F.explode("found").alias("shingle"))
+    shared = own.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"),
+        F.max(F.struct("size", "group"))["group"].alias("largest")).where("low < high").drop("low", "high")
+    ordered = own.join(shared, "shingle").groupBy("id", "group", "n").agg(F.array_sort(F.collect_list(
+        F.struct("texts", "shingle", (F.col("group") != F.col("largest")).alias("minor")))).alias("shared"))
+    held = F.size("shared")
+    first = F.slice("shared", 1, F.greatest(F.lit(0), held - F.ceil(F.col("n") * percent / 100).cast("int") + 1))
+    return (ordered.select("id", "group", "n", held.alias("held"), F.posexplode(first).alias("at", "first"))
+            .select("id", "group", "n", "first.shingle", "first.minor", (F.col("held") - F.col("at")).alias("rest")))
+
+
+def open_pairs(rare: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
+    """Untested pairs (``a`` < ``b``) of different groups that their ``rare_shingles`` and sizes allow to be alike.
+
+    Two texts of a shingle's largest group are never compared, so a large group costs no
+    more than its size for each text outside it."""
+    def side(rows: DataFrame, x: str) -> DataFrame:
+        return rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "n", "rest")])
+
+    # The smaller text of a pair has more of its shingles in common, so fewer of its first ones count.
+    smaller = rare.where(F.col("rest") * (100 + percent) >= 2 * percent * F.col("n"))
+    met = (side(smaller.where("minor"), "a").join(side(rare, "b"), "shingle")
+           .union(side(smaller.where("not minor"), "a").join(side(rare.where("minor"), "b"), "shingle")))
+    return (met.where("group_a != group_b and (n_a < n_b or n_a = n_b and id_a < id_b)")
+            .where(F.least("rest_a", "rest_b") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+            .distinct().join(tested, ["a", "b"], "left_anti"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -134,26 +170,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
             found = [own.view(np.int64) for own in shingle_sets(texts, words)]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, lists)], ["id", "found"])
 
+    places = shared_buckets(classes.select("id", "keys"), steps)
+    # Stored, these ids have a known size, so that Spark can broadcast them and leave the texts where they are.
+    needed = steps.store(places.select("id").distinct(), "members")
+    sets = steps.store(named.join(needed, "id", "left_semi").mapInArrow(full_sets, f"id {id_type}, found array<long>"), "sets")
+
     def alike(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that reach the threshold."""
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = steps.store(named.join(needed, "id", "left_semi").mapInArrow(full_sets, f"id {id_type}, found array<long>"), "sets")
         both = F.size(F.array_intersect("left", "right"))
         links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("left")), "a")
                  .join(sets.select(F.col("id").alias("b"), F.col("found").alias("right")), "b")
                  .select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("total"))
                  .where(F.col("both") * 100 >= percent * (F.col("total") - F.col("both"))).select("a", "b"))
-        found = steps.store(links, name)
-        steps.remove("sets")
-        return found
+        return steps.store(links, name)
 
-    places = shared_buckets(classes.select("id", "n", "keys"), steps)
     stars = steps.store(star_edges(places), "candidates")
     components = connected_components(alike(stars, "links"))
-    pairs = steps.store(open_pairs(places, components, stars, percent, steps), "open-pairs")
-    steps.remove("mixed-buckets", "buckets", "candidates")
-    others = alike(pairs, "other-links")
-    steps.remove("open-pairs", "links")
+    texts = steps.store(open_texts(places, components), "open-texts")
+    steps.remove("buckets", "members", "links")
+    rare = steps.store(rare_shingles(texts, sets, percent), "rare-shingles")
+    others = alike(steps.store(open_pairs(rare, stars, percent), "open-pairs"), "other-links")
+    steps.remove("sets", "candidates", "open-texts", "rare-shingles", "open-pairs")
     if not others.isEmpty():
         components = connected_components(others.union(components.select("id", "component")))
     named_classes = (classes.drop("keys").join(components, "id", "left")

@@ -136,6 +136,44 @@ def test_near_duplicates_over_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == group
 
 
+def test_unlike_texts_over_one_template_are_not_paired(spark, monkeypatch):
+    """They share buckets, yet the pairs to compare must not grow with the square of their number."""
+    rng = random.Random(3)
+    made = []
+    for i in range(300):
+        text = [f"t{j}" for j in range(200)]
+        for at in rng.sample(range(0, 200, 4), 9):
+            text[at] = f"own{i}x{at}"
+        made.append((i, " ".join(text)))
+    compared, store = {}, near_duplicates.Steps.store
+
+    def counted(self, df, name, compression=None):
+        out = store(self, df, name, compression)
+        compared[name] = out.count()
+        return out
+
+    monkeypatch.setattr(near_duplicates.Steps, "store", counted)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), words=3, percent=85)
+    assert got.where("kept").count() == 300
+    assert compared["candidates"] > 0 and compared["candidates"] + compared["open-pairs"] < 3000
+
+
+def test_rare_shingles_find_every_alike_pair(spark):
+    rng = random.Random(5)
+    sets = {i: set(rng.sample(range(60), rng.randint(1, 50))) for i in range(120)}
+    for i in range(120, 240):
+        sets[i] = set(list(sets[i - 120])[rng.randint(0, 4):]) | {rng.randrange(60)}
+    group = {i: i % 150 for i in sets}
+    texts = spark.createDataFrame([(i, g, list(group.values()).count(g)) for i, g in group.items()], "id long, group long, size long")
+    found = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, found array<long>")
+    for percent in (50, 85):
+        rare = near_duplicates.rare_shingles(texts, found, percent)
+        got = {tuple(r) for r in near_duplicates.open_pairs(rare, texts.selectExpr("id a", "id b"), percent).collect()}
+        alike = {(a, b) for b in sets for a in range(b) if group[a] != group[b]
+                 and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+        assert alike and alike <= got
+
+
 def test_bands_follow_the_threshold():
     assert near_duplicates.bands_for(85) == (32, 8)
     for percent in range(20, 100):
