@@ -163,6 +163,15 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_many_unsettled_keys_give_the_same_tables(spark, data_root, monkeypatch):
+    feeds = _sf_feeds(spark, data_root, "sf0.001")
+    few = catalog.load_catalog(spark, feeds, _fresh())
+    monkeypatch.setattr(catalog, "FEW_KEYS", -1)
+    many = catalog.load_catalog(spark, feeds, _fresh())
+    for name in few.tables:
+        assert few.table(name).exceptAll(many.table(name)).isEmpty() and many.table(name).exceptAll(few.table(name)).isEmpty()
+
+
 def test_loads_after_widening_reach_the_widened_table(spark, scratch):
     def titles(ids):
         rows = [(i, f"tt{i}", "movie", "A", "A", "0", "1990", None, "90", None) for i in ids]

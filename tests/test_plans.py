@@ -64,6 +64,15 @@ def test_lookups_of_few_keys_exchange_no_credits(spark, data_root):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
+def test_stored_keys_meet_only_the_keys_of_candidates(spark, data_root):
+    _, run = _loaded(spark, data_root)
+    spec = TABLES["name_basics"]
+    lines = catalog.first_lines(run.judged("name_basics"), spec, run.table("name_basics"))
+    assert "_violations" not in _plan(lines) and lines.isEmpty()
+    # The outcomes themselves are written without a lookup in stored tables.
+    assert "_taken" not in run.judged("name_basics").columns
+
+
 def test_request_apply_plan(spark, data_root):
     reqs = spark.read.parquet(os.path.join(data_root, "sf0.001", "write_requests.parquet"))
     people = spark.createDataFrame([], "nconst string, primaryname string, birthyear smallint, deathyear smallint")
