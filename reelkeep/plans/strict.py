@@ -22,24 +22,29 @@ class RuleBroken(ValueError):
         self.table, self.line_no, self.item_no = table, line_no, item_no
 
 
-def check_table(name: str, feeds: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> None:
+def check_table(name: str, feeds: Mapping[str, DataFrame], parents: Mapping[str, DataFrame],
+                absent: bool = False) -> None:
     """Raise ``RuleBroken`` if a candidate of ``name`` whose parents exist breaks a rule.
 
-    Only candidates that break one are looked up in the parents, and the first
-    of them is a minimum, so nothing is sorted."""
-    broken = judge(CANDIDATES[name](feeds).where(F.size("_violations") > 0), TABLES[name], parents)
-    first = broken.where(F.col("_status") == INVALID).agg(
-        F.min(F.struct("line_no", "item_no", "_violations"))).first()[0]
+    The first of them is a minimum, so nothing is sorted.  With ``absent``, ``parents``
+    holds the few keys that the parents lack; then all candidates are looked up, since
+    a filter before that would parse every field once more.  Otherwise only those that
+    break a rule are."""
+    candidates = CANDIDATES[name](feeds)
+    judged = judge(candidates if absent else candidates.where(F.size("_violations") > 0), TABLES[name], parents, absent)
+    place = F.struct("line_no", "item_no", "_violations")
+    first = judged.agg(F.min(F.when(F.col("_status") == INVALID, place))).first()[0]
     if first:
         raise RuleBroken(name, first["line_no"], first["item_no"],
                          [f"{v['column_name']} {v['rule']}" for v in first["_violations"]])
 
 
 def strict_load(spark: SparkSession, name: str, feeds: Mapping[str, DataFrame], parents: Mapping[str, DataFrame],
-                warehouse: str) -> None:
+                warehouse: str, absent: bool = False) -> None:
     """Append the new rows of table ``name``, or raise ``RuleBroken`` and write nothing.
 
-    Orphans and repeated keys are left out as in a usual load and fail nothing."""
-    check_table(name, feeds, parents)
+    Orphans and repeated keys are left out as in a usual load and fail nothing.
+    With ``absent``, ``parents`` holds the ``absent_keys`` of the parents."""
+    check_table(name, feeds, parents, absent)
     stored = read_table(spark, warehouse, name) if table_exists(spark, warehouse, name) else None
-    append_table(new_rows(judged_candidates(name, feeds, parents), TABLES[name], stored), warehouse, name)
+    append_table(new_rows(judged_candidates(name, feeds, parents, absent), TABLES[name], stored), warehouse, name)

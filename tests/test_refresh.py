@@ -90,3 +90,15 @@ def test_quarantine_summary_counts_each_run(spark, scratch):
         # The genre of the first line is an orphan: its title was rejected.
         ("basics_genres", "length", 1, 0), ("basics_genres", "length", 2, 0), ("basics_genres", "length", 3, 1),
         ("title_basics", "range", 1, 1), ("title_basics", "range", 2, 0), ("title_basics", "range", 3, 2)]
+
+
+def test_strict_load_needs_only_the_keys_that_parents_lack(spark, scratch):
+    feeds = _feeds(spark, title_feed=[(1, "t1", "movie", "A", "A", "0")],
+                   rating_feed=[(1, "gone", "99.95", "1"), (2, "t1", "7.0", "2"), (3, "t1", "8.0", "2")],
+                   episode_feed=[(1, "gone", "t1"), (2, "t1", None), (3, "t1", None)])
+    run = catalog.load_catalog(spark, feeds, scratch + "/usual", ["ratings", "episodes"], with_parents=True)
+    strict.strict_load(spark, "ratings", feeds, run.absent("ratings"), scratch + "/strict", absent=True)
+    assert [tuple(map(str, r)) for r in read_table(spark, scratch + "/strict", "ratings").collect()] == [("t1", "7.0", "2")]
+    with pytest.raises(strict.RuleBroken, match="episodes: line 2, item 0 breaks parenttconst not_null"):
+        strict.strict_load(spark, "episodes", feeds, run.absent("episodes"), scratch + "/strict", absent=True)
+    assert not table_exists(spark, scratch + "/strict", "episodes")
